@@ -364,3 +364,69 @@ def news_lookup_report(spark, tables_dir):
     back = spark.read.parquet(path)
     write_lines(back.orderBy("request_id", "line_no").select("text"), f"{path}_text", column="text")
     return back
+
+
+# ---- approximate aggregates -------------------------------------------------------------
+
+def approx_distinct_authors_by_category(spark, tables_dir):
+    from newsframe.operators.approx import approx_distinct_authors_by_category as run
+
+    return run(articles(spark, tables_dir))
+
+
+def approx_headline_length_quantiles(spark, tables_dir):
+    from newsframe.operators.approx import approx_headline_length_quantiles as run
+
+    return run(articles(spark, tables_dir))
+
+
+def approx_top_bylines(spark, tables_dir):
+    from newsframe.operators.approx import approx_top_bylines as run
+
+    return run(articles(spark, tables_dir))
+
+
+def approx_distinct_headline_terms(spark, tables_dir):
+    from newsframe.operators.approx import approx_distinct_terms
+
+    return approx_distinct_terms(_tokens(spark, tables_dir))
+
+
+def similar_headline_pairs(spark, tables_dir):
+    from newsframe.operators.similarity import eligible_vectors, similar_pairs
+
+    from newsframe.session import materialize
+
+    tokens = materialize(_tokens(spark, tables_dir))
+    vectors = TF.tfidf_vectors(tokens, TF.NUM_FEATURES, "tokens")
+    return similar_pairs(eligible_vectors(vectors))
+
+
+# ---- models over headline features ----------------------------------------------------------
+
+def headline_topic_clusters(spark, tables_dir):
+    from newsframe.operators import models as M
+    from newsframe.session import materialize
+
+    tokens = materialize(_tokens(spark, tables_dir))
+    return M.topic_clusters(materialize(M.with_feature_vectors(tokens, "tfidf")))
+
+
+def headline_topics(spark, tables_dir):
+    from newsframe.operators import models as M
+    from newsframe.session import materialize
+
+    tokens = _tokens(spark, tables_dir)
+    return M.headline_topics(materialize(M.with_feature_vectors(tokens, "counts")))
+
+
+def headline_category_classifier(spark, tables_dir, holdout_modulus: int = 5):
+    """Train on articles whose line_id is not a multiple of ``holdout_modulus``; predict the rest."""
+    from newsframe.operators import models as M
+    from newsframe.session import materialize
+
+    tokens = _tokens(spark, tables_dir, "category")
+    feats = materialize(M.with_feature_vectors(tokens, "counts", TF.NUM_FEATURES, "category"))
+    held_out = (F.col("line_id") % holdout_modulus) == 0
+    indexer, model = M.train_category_classifier(feats.where(~held_out))
+    return M.predict_categories(indexer, model, feats.where(held_out).drop("category"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
@@ -45,3 +45,14 @@ def build_local_session(app: str = "newsframe", cores: str = "*", shuffle_partit
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the checkpoint folder and continue from the saved copy.
+
+    Used where a multi-branch plan would otherwise recompute an expensive
+    input (parsing, feature extraction) once per branch; the saved copy also
+    survives the loss of the executors that computed it.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
