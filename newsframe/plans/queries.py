@@ -430,3 +430,41 @@ def headline_category_classifier(spark, tables_dir, holdout_modulus: int = 5):
     held_out = (F.col("line_id") % holdout_modulus) == 0
     indexer, model = M.train_category_classifier(feats.where(~held_out))
     return M.predict_categories(indexer, model, feats.where(held_out).drop("category"))
+
+
+# ---- streaming ---------------------------------------------------------------------------------
+
+def feed_stream_path(tables_dir: str) -> str:
+    """Stream source naming the feed table file (a file stream source needs a folder or a glob)."""
+    return f"{tables_dir.rstrip('/')}/feed_lines.parque[t]"
+
+
+def stream_ingest_news_feed(spark, tables_dir):
+    from newsframe.streaming import jobs as SJ
+
+    return SJ.run_ingest(spark, feed_stream_path(tables_dir), run_dir(spark, "stream_ingest"))
+
+
+def stream_daily_category_counts(spark, tables_dir):
+    from newsframe.streaming import jobs as SJ
+
+    return SJ.run_daily_category_counts(spark, feed_stream_path(tables_dir), run_dir(spark, "stream_daily"))
+
+
+def stream_dedup_feed_lines(spark, tables_dir):
+    from newsframe.streaming import jobs as SJ
+
+    return SJ.run_dedup(spark, feed_stream_path(tables_dir), run_dir(spark, "stream_dedup"))
+
+
+def stream_late_arrival_counts(spark, tables_dir):
+    from newsframe.streaming import jobs as SJ
+
+    return SJ.run_late_arrival_counts(spark, feed_stream_path(tables_dir), run_dir(spark, "stream_late"))
+
+
+def stream_publish_hot_categories(spark, tables_dir):
+    from newsframe.streaming import jobs as SJ
+
+    return SJ.run_publish_hot_categories(spark, feed_stream_path(tables_dir), _store(spark, tables_dir),
+                                         run_dir(spark, "stream_store"))

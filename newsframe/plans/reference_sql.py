@@ -668,3 +668,47 @@ FROM ({LOOKUP_AVG_HEADLINE_LEN}) v
 """
 
 INGEST_NEWS_FEED = CLEAN_ARTICLES
+
+# ---- streaming jobs: their final state after all input equals these batch results --------
+
+STREAM_INGEST_NEWS_FEED = CLEAN_ARTICLES
+
+STREAM_DAILY_CATEGORY_COUNTS = rf"""
+SELECT day AT TIME ZONE 'UTC' AS window_start, (day + INTERVAL 1 DAY) AT TIME ZONE 'UTC' AS window_end,
+       category, count(*) AS article_count
+FROM (SELECT a.category, time_bucket(INTERVAL 1 DAY, f.received_at, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS day
+      FROM ({CLEAN_ARTICLES}) a JOIN feed_lines f ON a.line_id = f.line_id) x
+GROUP BY day, category
+"""
+
+STREAM_DEDUP_FEED_LINES = r"""
+SELECT feed_file, line_no, line_id, received_at AT TIME ZONE 'UTC' AS received_at, value
+FROM (SELECT *, row_number() OVER (PARTITION BY feed_file, line_no ORDER BY received_at, line_id) AS rn
+      FROM feed_lines) x
+WHERE rn = 1
+"""
+
+STREAM_LATE_ARRIVAL_COUNTS = rf"""
+SELECT CAST(to_timestamp(floor(epoch_us(f.received_at) / 86400000000) * 86400) AT TIME ZONE 'UTC' AS DATE) AS arrival_day,
+       count(*) AS cleaned_count, count(l.line_id) AS late_count
+FROM ({CLEAN_ARTICLES}) a JOIN feed_lines f ON a.line_id = f.line_id
+LEFT JOIN ({LATE_ARRIVALS}) l ON a.line_id = l.line_id
+GROUP BY 1
+"""
+
+STREAM_CATEGORY_WRITES = rf"""
+SELECT 'news_category_hot' AS table_name, category AS row_key, c.column_name, c.value, 1 AS phase,
+       0 AS load_no, '' AS file_name, CAST(0 AS BIGINT) AS line_no
+FROM ({HOT_CATEGORIES}) h,
+     (SELECT unnest([{{'column_name': 'stats:article_count', 'value': CAST(h.article_count AS DOUBLE)}},
+                     {{'column_name': 'stats:avg_headline_len', 'value': h.avg_headline_len}},
+                     {{'column_name': 'stats:hot_score', 'value': h.hot_score}}], recursive := true)) c
+"""
+
+STREAM_PUBLISH_HOT_CATEGORIES = f"""
+SELECT row_key,
+       CAST(max(value) FILTER (WHERE column_name = 'stats:article_count') AS BIGINT) AS article_count,
+       max(value) FILTER (WHERE column_name = 'stats:avg_headline_len') AS avg_headline_len,
+       max(value) FILTER (WHERE column_name = 'stats:hot_score') AS hot_score
+FROM ({merged_cells(STREAM_CATEGORY_WRITES)}) m WHERE table_name = 'news_category_hot' GROUP BY row_key
+"""
