@@ -22,11 +22,11 @@ from newsframe.sinks.writers import tsv_article_line, write_lines, write_parquet
 from newsframe.sources import feed as FEED
 from newsframe.sources import results as R
 from newsframe.sources import tsv as TSV
-from newsframe.sources.tables import read_table
+from newsframe.sources.tables import read_table, spread
 
 
 def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "feed_lines")
+    return spread(read_table(spark, tables_dir, "feed_lines"))
 
 
 def articles(spark: SparkSession, tables_dir: str, *extra: str) -> DataFrame:

@@ -9,11 +9,11 @@ For each article key, matched by exact case:
 - string -> its decoded text; ``null`` -> the text ``'null'``
 - number or boolean -> its JSON text; array or object -> ``''``
 
-The parse is one ``from_json`` into ``map<string,string>`` per line: a
-map keeps every key with its position, unlike a struct, which would merge an
-absent key with ``null`` and keep the first of two duplicates. Only values that
-start with ``[`` or ``{`` are parsed a second time, as variants, to tell an
-array or object from a string that merely starts with a bracket.
+Most lines need one struct-typed ``from_json``. A ``map<string,string>``
+parse, which keeps every key in order and so tells an absent key from a
+``null`` one, runs only for lines with a NULL field or a malformed record.
+Only values that start with ``[`` or ``{`` are parsed as variants, to tell
+an array or object from a string that merely starts with a bracket.
 """
 
 from __future__ import annotations
@@ -64,18 +64,43 @@ def field_text(m: Column, value: Column, key: str) -> Column:
     )
 
 
+CORRUPT = "_corrupt_record"
+ARTICLE_STRUCT = ", ".join(f"{k} string" for k in (*ARTICLE_FIELDS, CORRUPT))
+
+
 def parse_feed(feed: DataFrame) -> DataFrame:
     """All feed columns plus ``json_ok`` and the five article fields (NULL when absent).
 
     No rows are dropped, so quarantine and quality reports can see every line.
+
+    The common line is read with one struct-typed ``from_json`` (it keeps
+    the last of duplicate keys, like the rules require). The struct cannot
+    tell an absent key from ``null`` and returns NULL fields for malformed
+    text, so the map-typed parse runs only for the lines where that matters:
+    a NULL field, a corrupt record, or no article field at all. The fields are
+    computed inside one ``inline`` generator, which keeps Catalyst from pushing
+    filters on them below the parse and evaluating it twice.
     """
-    parsed = feed.withColumn("_json", F.from_json(F.col("value"), "map<string,string>", STRICT_JSON))
-    fields = [field_text(F.col("_json"), F.col("value"), k).alias(k) for k in ARTICLE_FIELDS]
-    return parsed.select(
-        *[c for c in feed.columns],
-        F.col("_json").isNotNull().alias("json_ok"),
-        *fields,
-    )
+    options = dict(STRICT_JSON, columnNameOfCorruptRecord=CORRUPT)
+    s = F.from_json(F.col("value"), ARTICLE_STRUCT, options)
+    m = F.from_json(F.col("value"), "map<string,string>", STRICT_JSON)
+    value = F.col("value")
+    any_field = F.lit(False)
+    for k in ARTICLE_FIELDS:
+        any_field = any_field | F.col("_s")[k].isNotNull()
+    trusted = F.col("_s").isNotNull() & F.col("_s")[CORRUPT].isNull() & any_field
+    json_ok = F.when(trusted, F.lit(True)).otherwise(m.isNotNull())
+
+    def field(k: str) -> Column:
+        v = F.col("_s")[k]
+        return (
+            F.when(trusted & v.isNotNull(),
+                   F.when((v.startswith("[") | v.startswith("{")) & _is_container(value, k), F.lit("")).otherwise(v))
+            .otherwise(field_text(m, value, k))
+        )
+
+    row = F.struct(*[F.col(c) for c in feed.columns], json_ok.alias("json_ok"), *[field(k).alias(k) for k in ARTICLE_FIELDS])
+    return feed.withColumn("_s", s).select(F.inline(F.array(row)))
 
 
 def outcome(parsed: DataFrame) -> Column:
