@@ -242,7 +242,10 @@ def headline_idf(spark, tables_dir):
 
 
 def headline_tfidf(spark, tables_dir):
-    return TF.tfidf_long(_tokens(spark, tables_dir))
+    from newsframe.session import materialize
+
+    # Tokens feed both the IDF pass and the weighting pass; keep them instead of parsing the feed twice.
+    return TF.tfidf_long(materialize(_tokens(spark, tables_dir)))
 
 
 def top_terms_by_category(spark, tables_dir):

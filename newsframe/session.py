@@ -33,12 +33,14 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/newsframe/{name}/{uuid.uuid4().hex}"
 
 
-def build_local_session(app: str = "newsframe", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
+def build_local_session(app: str = "newsframe", cores: str = "*", shuffle_partitions: int = 8,
+                        driver_memory: str = "8g") -> SparkSession:
     """A local session with the settings the jobs assume (UTC, adaptive execution, no UI)."""
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
