@@ -12,6 +12,7 @@ from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans, LDA
 from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,16 +44,21 @@ def topic_clusters(features: DataFrame, k: int = 12, max_iter: int = 20, seed: i
     no direction and are left out of the fit; they are assigned cluster -1.
     """
     norm_ok = F.aggregate(vector_to_array("features"), F.lit(0.0), lambda acc, x: acc + x * x) > 0
-    fit_rows = features.where(norm_ok)
-    model = KMeans(k=k, maxIter=max_iter, seed=seed, distanceMeasure="cosine", featuresCol="features").fit(fit_rows)
-    assigned = model.transform(fit_rows).select("line_id", F.col("prediction").cast("int").alias("cluster"))
+    fit_rows = features.where(norm_ok).persist(StorageLevel.MEMORY_AND_DISK)  # read once per iteration
+    model = KMeans(k=k, maxIter=max_iter, seed=seed, distanceMeasure="cosine", initMode="random",
+                   featuresCol="features").fit(fit_rows)
+    fit_rows.unpersist()
+    assigned = model.transform(features.where(norm_ok)).select(
+        "line_id", F.col("prediction").cast("int").alias("cluster"))
     empty = features.where(~norm_ok).select("line_id", F.lit(-1).alias("cluster"))
     return assigned.unionByName(empty)
 
 
-def headline_topics(counts: DataFrame, k: int = 8, max_iter: int = 20, seed: int = SEED) -> DataFrame:
+def headline_topics(counts: DataFrame, k: int = 8, max_iter: int = 10, seed: int = SEED) -> DataFrame:
     """Online LDA over hashed term counts: each article's topic mixture and its main topic."""
-    model = LDA(k=k, maxIter=max_iter, seed=seed, optimizer="online", featuresCol="features").fit(counts)
+    train = counts.persist(StorageLevel.MEMORY_AND_DISK)  # read once per iteration
+    model = LDA(k=k, maxIter=max_iter, seed=seed, optimizer="online", featuresCol="features").fit(train)
+    train.unpersist()
     mixed = model.transform(counts).select("line_id", vector_to_array("topicDistribution").alias("topic_weights"))
     top = F.array_position(mixed["topic_weights"], F.array_max("topic_weights")) - 1
     return mixed.select("line_id", top.cast("int").alias("topic"), "topic_weights")

@@ -50,11 +50,15 @@ def build_local_session(app: str = "newsframe", cores: str = "*", shuffle_partit
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the checkpoint folder and continue from the saved copy.
+    """Write ``df`` once as Parquet under the checkpoint folder and continue from that table.
 
     Used where a multi-branch plan would otherwise recompute an expensive
-    input (parsing, feature extraction) once per branch; the saved copy also
-    survives the loss of the executors that computed it.
+    input (parsing, feature extraction) once per branch. The saved table
+    cuts the lineage, so it also survives the loss of the executors that
+    computed it. Parquet keeps it columnar and compressed, unlike an RDD
+    checkpoint of serialised rows.
     """
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = run_dir(spark, "materialized")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
