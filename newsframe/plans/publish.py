@@ -98,9 +98,16 @@ def latest_snapshot_path(spark: SparkSession, store_root: str) -> str | None:
     return None if best is None else f"{store_root.rstrip('/')}/{best}"
 
 
-def write_snapshot(spark: SparkSession, cells: DataFrame, store_root: str) -> DataFrame:
-    """Save merged cells as the next snapshot and return them as read back from it."""
+def write_snapshot(spark: SparkSession, cells: DataFrame, store_root: str, audit: DataFrame | None = None) -> DataFrame:
+    """Save merged cells as the next snapshot and return them as read back from it.
+
+    When ``audit`` is given (line outcomes of the load), it is saved beside the
+    snapshot as ``<snapshot>-audit`` before the cells, so a finished snapshot
+    always has its audit.
+    """
     path = next_snapshot_path(spark, store_root)
+    if audit is not None:
+        audit.write.mode("overwrite").parquet(f"{path}-audit")
     cells.select(*K.CELL_KEY, F.col("value").cast("double").alias("value")).write.mode("error").parquet(path)
     return spark.read.parquet(path)
 
@@ -119,7 +126,8 @@ def run_publish(spark: SparkSession, result_lines: DataFrame, store_cells: DataF
                 sets=tuple(WRITERS)) -> DataFrame:
     """Merge accepted result lines into the store and write a new snapshot; returns the merged cells."""
     stored = current_cells(spark, store_root, store_cells)
-    return write_snapshot(spark, merge_result_sets(result_lines, stored, sets), store_root)
+    audit = R.publish_load_audit(result_lines).where(F.col("result_set").isin(*sets))
+    return write_snapshot(spark, merge_result_sets(result_lines, stored, sets), store_root, audit)
 
 
 def feed_writes(articles: DataFrame) -> DataFrame:

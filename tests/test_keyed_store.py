@@ -111,7 +111,12 @@ def test_last_write_wins_per_key_and_column(spark, tmp_path):
     # Publishing the same lines again changes nothing, and writes a second snapshot.
     again = publish.run_publish(spark, lines, empty_store(spark), root)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, cells.collect()))
-    assert publish.latest_snapshot_path(spark, root).endswith("snapshot-000002")
+    latest = publish.latest_snapshot_path(spark, root)
+    assert latest.endswith("snapshot-000002")
+    audit = {}
+    for r in spark.read.parquet(f"{latest}-audit").collect():
+        audit[(r.result_set, r.outcome)] = audit.get((r.result_set, r.outcome), 0) + r.line_count
+    assert audit == {("yearly_count", "accepted"): 3, ("headline_avglen", "accepted"): 1}
 
 
 def test_stored_cells_survive_and_versions_resolve(spark, tmp_path):
