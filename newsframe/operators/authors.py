@@ -21,8 +21,8 @@ from newsframe.functions.text import iso_date_prefix, utf16_length, utf16_sort_k
 def attributed(articles: DataFrame, require_description: bool = True) -> DataFrame:
     """Articles with a byline and a headline and, by default, a description.
 
-    The original line reader dropped rows with an empty last field, so
-    articles without a description never reached the influence job.
+    The legacy tab-separated line format loses a row whose last field is
+    empty, so influence counts only articles that have a description.
     """
     cond = (F.col("authors") != "") & (F.col("headline") != "")
     if require_description:
@@ -50,7 +50,7 @@ def influence_from_stats(stats: DataFrame) -> DataFrame:
 
 
 def order_by_author_desc(scores: DataFrame) -> DataFrame:
-    """Descending byline order by UTF-16 code units, as the original name sort did."""
+    """Descending byline order by UTF-16 code units (JVM string order)."""
     return scores.orderBy(utf16_sort_key("author").desc())
 
 

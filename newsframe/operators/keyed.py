@@ -105,5 +105,5 @@ def scan_first_keys(store_cells: DataFrame, limit: int = 5) -> DataFrame:
 
 
 def trimmed_key(c: str | Column) -> Column:
-    """Row key as the original loader wrote it: trimmed of characters up to U+0020."""
+    """Row key as result-file loading writes it: trimmed of characters up to U+0020."""
     return control_trim(c)

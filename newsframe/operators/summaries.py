@@ -2,7 +2,8 @@
 
 All aggregations are ``groupBy().agg()`` so Spark runs a partial aggregation
 before the shuffle; a hot category only adds one partial row per task.
-Scores keep the original order of floating-point operations.
+Scores keep a fixed order of floating-point operations (count times mean,
+then divided by 100), so results agree to the last digit across runs.
 """
 
 from __future__ import annotations

@@ -131,10 +131,10 @@ def run_publish(spark: SparkSession, result_lines: DataFrame, store_cells: DataF
 
 
 def feed_writes(articles: DataFrame) -> DataFrame:
-    """Cell writes computed straight from cleaned articles, keyed as the original loader keyed them.
+    """Cell writes computed straight from cleaned articles, keyed as result-file loading keys them.
 
     Keys are trimmed and empty keys skipped. Where several source rows share a
-    trimmed key, the row the original load order wrote last wins: the smallest
+    trimmed key, the row that result-file order writes last wins: the smallest
     byline in UTF-16 order, the later row of the hot-category order, the later
     year in ascending order.
     """

@@ -2,7 +2,7 @@
 
 The export has no header, quoting or escaping, so an article whose byline
 held a line break arrives as several lines with shifted fields. Two dialects
-read it, as the original jobs did:
+read it:
 
 - strict: split on every tab after dropping trailing tabs; only lines with
   exactly five fields are articles (an empty description drops the line);

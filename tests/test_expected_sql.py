@@ -1,11 +1,11 @@
-"""Every query with reference SQL returns the same rows as DuckDB over the same tables."""
+"""Every query with expected-result SQL returns the same rows as DuckDB over the same tables."""
 
 import os
 
 import pytest
 
 from newsframe.plans import queries as Q
-from newsframe.plans import reference_sql as RS
+from newsframe.plans import expected_sql as RS
 from tests import compare
 
 NAMES = sorted(
@@ -23,7 +23,7 @@ def tables(request, data_root):
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_query_matches_reference_sql(spark, tables, name):
+def test_query_matches_expected_sql(spark, tables, name):
     path, con = tables
     problem = compare.diff(getattr(Q, name)(spark, path), con, getattr(RS, name.upper()))
     assert problem is None, problem
