@@ -33,13 +33,14 @@ def clean_articles(feed: DataFrame, *extra: str) -> DataFrame:
 
     Repeated text and replayed deliveries stay separate rows, one per line_id.
     """
-    return clean_parsed(parse_feed(feed)).select(*ARTICLE_COLUMNS, *extra)
+    feed_extra = [c for c in extra if c not in ARTICLE_COLUMNS]
+    return clean_parsed(parse_feed(feed.select("line_id", "value", *feed_extra))).select(*ARTICLE_COLUMNS, *feed_extra)
 
 
 def quarantine(feed: DataFrame) -> DataFrame:
     """Every line that did not become a cleaned article, verbatim, with its outcome."""
     return (
-        with_outcome(feed)
+        with_outcome(feed.select("line_id", "feed_file", "line_no", "value"))
         .where(F.col("outcome") != OUTCOME_OK)
         .select("line_id", "feed_file", "line_no", "outcome", "value")
     )
@@ -48,7 +49,7 @@ def quarantine(feed: DataFrame) -> DataFrame:
 def feed_quality_report(feed: DataFrame) -> DataFrame:
     """Per feed file and outcome, the number of lines; per file the counts sum to its lines."""
     return (
-        with_outcome(feed)
+        with_outcome(feed.select("line_id", "feed_file", "value"))
         .groupBy("feed_file", "outcome")
         .agg(F.count(F.lit(1)).alias("line_count"))
     )
@@ -56,4 +57,4 @@ def feed_quality_report(feed: DataFrame) -> DataFrame:
 
 def outcome_totals(feed: DataFrame) -> DataFrame:
     """Number of lines per outcome over the whole feed."""
-    return with_outcome(feed).groupBy("outcome").agg(F.count(F.lit(1)).alias("line_count"))
+    return with_outcome(feed.select("line_id", "value")).groupBy("outcome").agg(F.count(F.lit(1)).alias("line_count"))

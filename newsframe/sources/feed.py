@@ -119,4 +119,4 @@ def outcome(parsed: DataFrame) -> Column:
 
 def parse_feed_lines(feed: DataFrame) -> DataFrame:
     """One row per line holding a JSON object: line_id and the five fields as text."""
-    return parse_feed(feed).where("json_ok").select("line_id", *ARTICLE_FIELDS)
+    return parse_feed(feed.select("line_id", "value")).where("json_ok").select("line_id", *ARTICLE_FIELDS)
