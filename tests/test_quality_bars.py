@@ -79,4 +79,5 @@ def test_topic_models_cover_every_article(spark, sf, cleaned):
     assert clusters.count() == len(cleaned)
     topics = Q.headline_topics(spark, sf).collect()
     assert len(topics) == len(cleaned)
-    assert all(abs(sum(r.topic_weights) - 1.0) < 1e-6 for r in topics[:50])
+    # A mixture sums to 1; an article whose headline has no terms gets no mixture (all zeros).
+    assert all(abs(sum(r.topic_weights) - 1.0) < 1e-6 or sum(r.topic_weights) == 0.0 for r in topics)
