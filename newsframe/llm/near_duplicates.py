@@ -85,6 +85,16 @@ def near_duplicate_classes(
     return keyed.unionByName(unkeyed)
 
 
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with one row left of each near-duplicate class, that with the smallest id.
+
+    Of repeated rows with that id one stays. Rows with a NULL id all stay.
+    """
+    classes = near_duplicate_classes(docs, id_col, text_col)
+    kept = classes.where(F.col(id_col) == F.col("class_id")).select(id_col).distinct()
+    return docs.join(kept, id_col, "left_semi").dropDuplicates([id_col]).unionByName(docs.where(F.col(id_col).isNull()))
+
+
 def _leader_pairs(entries: DataFrame, known: DataFrame | None, turn: int) -> DataFrame:
     """Each bucket member with each of its bucket's leaders; after the first pass only across classes."""
     if known is not None:
