@@ -7,6 +7,7 @@ local session without that setting gets a private temporary folder.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -20,7 +21,7 @@ def work_root(spark: SparkSession) -> str:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not re.fullmatch(r"local(\[[^\]]*\])?", master):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
         root = tempfile.mkdtemp(prefix="newsframe-")
         spark.sparkContext.setCheckpointDir(root)
@@ -56,9 +57,12 @@ def materialize(df: DataFrame) -> DataFrame:
     input (parsing, feature extraction) once per branch. The saved table
     cuts the lineage, so it also survives the loss of the executors that
     computed it. Parquet keeps it columnar and compressed, unlike an RDD
-    checkpoint of serialised rows.
+    checkpoint of serialised rows. The table is deleted when the application
+    ends, since results that read it may be used until then.
     """
     spark = df.sparkSession
     path = run_dir(spark, "materialized")
     df.write.parquet(path)
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(location)
     return spark.read.parquet(path)
