@@ -25,7 +25,7 @@ from newsframe.session import materialize
 CAPACITY = 1024
 END_ID = 2
 #: Pieces whose ranks one task counts at a time.
-RANKED_TOGETHER = 100_000
+RANKED_TOGETHER = 10_000
 
 
 def tokenized_pieces(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text", capacity: int = CAPACITY, end_id: int = END_ID, keep_ids: bool = False) -> DataFrame:
