@@ -109,6 +109,8 @@ class Automaton:
             if not n or not m:
                 continue
             bound = math.sqrt(math.log(2 / self.alpha) / 2) * (1 / math.sqrt(n) + 1 / math.sqrt(m))
+            if bound >= 1:  # too few examples here and further on to tell the states apart
+                continue
             for symbol in self.moves[a].keys() | self.moves[b].keys():
                 x, y = self.moves[a].get(symbol), self.moves[b].get(symbol)
                 if abs((x[0] if x else 0) / n - (y[0] if y else 0) / m) > bound:
