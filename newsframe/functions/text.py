@@ -75,9 +75,11 @@ def parse_int32(c: str | Column) -> Column:
 
 
 def as_long(c: str | Column) -> Column:
-    """Stored integer text (outer spaces and controls ignored) as a bigint; NULL otherwise."""
+    """Stored number text (outer spaces and controls ignored) as a bigint if it is whole (``5``, ``5.0``); NULL otherwise."""
     s = control_trim(c)
-    return F.when(s.rlike(INTEGER_PATTERN), s.try_cast("bigint"))
+    number = parse_decimal(s)
+    whole = F.when((F.abs(number) < 2.0**53) & (F.rint(number) == number), number.try_cast("bigint"))
+    return F.when(s.rlike(INTEGER_PATTERN), s.try_cast("bigint")).otherwise(whole)
 
 
 def as_double(c: str | Column) -> Column:

@@ -86,6 +86,21 @@ def author_yearly_activity(articles: DataFrame) -> DataFrame:
     )
 
 
+def author_influence_history(articles: DataFrame) -> DataFrame:
+    """Influence score per byline and year, and its change from the byline's score in the calendar year before.
+
+    The change is NULL without a score for that year, or if the year isn't four digits.
+    """
+    stats = attributed(articles).withColumn("year", year_prefix("date")).groupBy(F.col("authors").alias("author"), "year").agg(
+        F.count(F.lit(1)).alias("article_count"), F.sum(utf16_length("headline")).cast("double").alias("total"))
+    n = F.col("article_count").cast("double")
+    number = F.when(F.col("year").rlike("^[0-9]{4}$"), F.col("year").try_cast("int"))
+    scored = stats.withColumns({"influence_score": n * (F.col("total") / n / F.lit(100.0)), "number": number})
+    years = Window.partitionBy("author", F.col("number").isNull()).orderBy("number", "year")
+    change = F.when(F.lag("number").over(years) == F.col("number") - 1, F.col("influence_score") - F.lag("influence_score").over(years))
+    return scored.select("author", "year", "article_count", "influence_score", change.alias("score_change"))
+
+
 def author_category_counts(articles: DataFrame) -> DataFrame:
     """Articles per (byline, category) and the category's share of the byline's articles."""
     counts = (

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsframe.functions.text import control_trim, parse_decimal
+from newsframe.functions.text import as_double, as_long, control_trim, parse_decimal
 
 AUTHOR_TABLE = "news_author_influence"
 CATEGORY_TABLE = "news_category_hot"
@@ -80,10 +80,14 @@ def merge_cells(stored: DataFrame, writes: DataFrame) -> DataFrame:
 
 
 def pivot_cells(cells: DataFrame, columns: dict[str, str], types: dict[str, str] | None = None) -> DataFrame:
-    """One row per row_key with one column per stored cell name (NULL when absent)."""
+    """One row per row_key with one column per stored cell name, NULL when absent or not a number.
+
+    Cells are read as lookups read them: a ``bigint`` column takes whole numbers only.
+    """
     types = types or {}
+    read = {"bigint": as_long, "double": as_double}
     aggs = [
-        F.max(F.when(F.col("column_name") == cell, F.col("value"))).cast(types.get(out, "double")).alias(out)
+        read[types.get(out, "double")](F.max(F.when(F.col("column_name") == cell, F.col("value")))).alias(out)
         for out, cell in columns.items()
     ]
     return cells.groupBy("row_key").agg(*aggs)

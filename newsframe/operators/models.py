@@ -2,7 +2,7 @@
 
 Features are the hashed headline vectors of :mod:`newsframe.operators.tfidf`
 (width 2000), so no vocabulary is collected to the driver. Every estimator
-here is distributed: k-means and online LDA iterate over the partitions,
+here is distributed: k-means and LDA iterate over the partitions,
 naive Bayes is one aggregation pass.
 """
 
@@ -55,9 +55,12 @@ def topic_clusters(features: DataFrame, k: int = 12, max_iter: int = 20, seed: i
 
 
 def headline_topics(counts: DataFrame, k: int = 8, max_iter: int = 10, seed: int = SEED) -> DataFrame:
-    """Online LDA over hashed term counts: each article's topic mixture and its main topic."""
+    """LDA over hashed term counts: each article's topic mixture and its main topic.
+
+    Expectation maximization, which uses every article in every iteration.
+    """
     train = counts.persist(StorageLevel.MEMORY_AND_DISK)  # read once per iteration
-    model = LDA(k=k, maxIter=max_iter, seed=seed, optimizer="online", featuresCol="features").fit(train)
+    model = LDA(k=k, maxIter=max_iter, seed=seed, optimizer="em", featuresCol="features").fit(train)
     train.unpersist()
     mixed = model.transform(counts).select("line_id", vector_to_array("topicDistribution").alias("topic_weights"))
     top = F.array_position(mixed["topic_weights"], F.array_max("topic_weights")) - 1

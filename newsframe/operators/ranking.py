@@ -4,7 +4,9 @@
 Here the rows are range-partitioned and sorted by the ranking order, each
 row takes a position within its partition from ``monotonically_increasing_id``
 (partition index in the upper bits, position in the lower 33), and a table of
-per-partition row counts, one row per partition, supplies the offsets.
+per-partition row counts, one row per partition, supplies the offsets. The rows
+are written with their positions first: range bounds are sampled, so computing
+them again for the counts could give other partitions.
 """
 
 from __future__ import annotations
@@ -12,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from newsframe.session import materialize
+
 _POS_BITS = 33
 
 
@@ -21,6 +25,7 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "rank") ->
     ranked = ranked.withColumn("_part", F.shiftright("_mid", _POS_BITS)).withColumn(
         "_pos", F.col("_mid") - F.shiftleft(F.col("_part"), _POS_BITS)
     )
+    ranked = materialize(ranked)
     sizes = ranked.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_part",

@@ -35,7 +35,7 @@ def run_ingest(spark: SparkSession, feed: DataFrame, out_dir: str) -> DataFrame:
     Returns the cleaned article table as written.
     """
     parsed_path = f"{out_dir}/_parsed"
-    write_parquet(with_outcome(feed.select("line_id", "value")), parsed_path)
+    write_parquet(with_outcome(feed.select("line_id", "value")).drop("value"), parsed_path)
     parsed = spark.read.parquet(parsed_path)
 
     articles_path = f"{out_dir}/articles"

@@ -166,7 +166,7 @@ def feed_writes(articles: DataFrame) -> DataFrame:
     )
     yearly = K.cell_writes(years, K.YEARLY_TABLE, F.col("_key"), {K.NEWS_COUNT: F.col("news_count")}, order)
 
-    avg = S.avg_headline_len(articles)
+    avg = S.avg_headline_len(articles).where("avg_headline_len is not null")
     total = K.cell_writes(avg, K.YEARLY_TABLE, F.lit(K.TOTAL_KEY), {K.YEAR_AVG_LEN: F.col("avg_headline_len")}, order)
     return authors.unionByName(categories).unionByName(yearly).unionByName(total)
 

@@ -17,16 +17,16 @@ from newsframe.operators import lookup as L
 from newsframe.operators import summaries as S
 from newsframe.operators import tfidf as TF
 from newsframe.plans import jobs, publish
-from newsframe.session import run_dir
+from newsframe.session import materialize, run_dir
 from newsframe.sinks.writers import tsv_article_line, write_lines, write_parquet
 from newsframe.sources import feed as FEED
 from newsframe.sources import results as R
 from newsframe.sources import tsv as TSV
-from newsframe.sources.tables import read_table, spread
+from newsframe.sources.tables import read_table
 
 
 def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(read_table(spark, tables_dir, "feed_lines"))
+    return read_table(spark, tables_dir, "feed_lines")
 
 
 def articles(spark: SparkSession, tables_dir: str, *extra: str) -> DataFrame:
@@ -36,6 +36,11 @@ def articles(spark: SparkSession, tables_dir: str, *extra: str) -> DataFrame:
 
 # ---- feed parsing and cleaning -------------------------------------------------
 
+def _articles_once(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """``columns`` of the cleaned articles, written first: for jobs that read them more than once."""
+    return materialize(articles(spark, tables_dir).select(*columns))
+
+
 def parse_feed_lines(spark, tables_dir):
     return FEED.parse_feed_lines(_feed(spark, tables_dir))
 
@@ -136,6 +141,10 @@ def author_yearly_activity(spark, tables_dir):
     return A.author_yearly_activity(articles(spark, tables_dir))
 
 
+def author_influence_history(spark, tables_dir):
+    return A.author_influence_history(articles(spark, tables_dir))
+
+
 def author_category_counts(spark, tables_dir):
     return A.author_category_counts(articles(spark, tables_dir))
 
@@ -187,26 +196,26 @@ def export_cleaned_tsv(spark, tables_dir):
 
 
 def export_yearly_counts_text(spark, tables_dir):
-    out = jobs.export_yearly_counts(articles(spark, tables_dir))
+    out = jobs.export_yearly_counts(_articles_once(spark, tables_dir, "date"))
     write_lines(out, run_dir(spark, "yearly_counts"))
     return out
 
 
 def export_author_scores_text(spark, tables_dir):
-    out = jobs.export_author_scores(articles(spark, tables_dir))
+    out = jobs.export_author_scores(_articles_once(spark, tables_dir, "authors", "headline", "short_description"))
     write_lines(out, run_dir(spark, "author_scores"), mode="error")
     return out
 
 
 def export_hot_categories_tsv(spark, tables_dir):
-    out = jobs.export_hot_categories(articles(spark, tables_dir))
+    out = jobs.export_hot_categories(_articles_once(spark, tables_dir, "category", "headline"))
     write_lines(out, run_dir(spark, "hot_categories"), mode="overwrite")
     return out
 
 
 def export_headline_tfidf(spark, tables_dir):
     path = run_dir(spark, "headline_tfidf")
-    vectors = jobs.export_tfidf(articles(spark, tables_dir))
+    vectors = jobs.export_tfidf(_articles_once(spark, tables_dir, "line_id", "headline"))
     jobs.write_tfidf(vectors, path)
     back = spark.read.schema(jobs.TFIDF_FILE_SCHEMA).parquet(path)
     return back.select(
@@ -242,12 +251,14 @@ def headline_idf(spark, tables_dir):
 
 
 def headline_tfidf(spark, tables_dir):
-    from newsframe.session import materialize
-
     # Tokens feed both the IDF pass and the weighting pass; keep them instead of parsing the feed twice.
     return TF.tfidf_long(materialize(_tokens(spark, tables_dir)))
 
 
+def category_vocabulary_drift(spark, tables_dir):
+    return TF.category_vocabulary_drift(TF.headline_tokens(articles(spark, tables_dir), "category", "date"))
+
+
 def top_terms_by_category(spark, tables_dir):
     return TF.top_terms_by_category(_tokens(spark, tables_dir, "category"))
 

@@ -32,8 +32,8 @@ def tsv_article_line(sanitize: bool = True) -> Column:
 
 
 def key_value_line(key: str, value: str) -> Column:
-    """``key<TAB>value``; a NULL key is written as the two characters ``\\N``."""
-    return F.concat(F.coalesce(F.col(key), F.lit(NULL_MARKER)), F.lit("\t"), F.col(value).cast("string"))
+    """``key<TAB>value``, tabs and line breaks in the key replaced by spaces; a NULL key is the two characters ``\\N``."""
+    return F.concat(F.coalesce(flatten_line_breaks(key), F.lit(NULL_MARKER)), F.lit("\t"), F.col(value).cast("string"))
 
 
 def author_score_line(author: str = "author", score: str = "influence_score") -> Column:

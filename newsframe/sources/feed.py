@@ -81,6 +81,8 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     computed inside one ``inline`` generator, which keeps Catalyst from pushing
     filters on them below the parse and evaluating it twice.
     """
+    # without this, a key repeated in any nested object makes the variant parse reject the line
+    feed.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     options = dict(STRICT_JSON, columnNameOfCorruptRecord=CORRUPT)
     s = F.from_json(F.col("value"), ARTICLE_STRUCT, options)
     m = F.from_json(F.col("value"), "map<string,string>", STRICT_JSON)

@@ -76,15 +76,3 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read ``<tables_dir>/<name>.parquet`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin the rows over the cluster when a scan yields fewer splits than it has cores.
-
-    A feed that lands as a few large unsplittable files would otherwise be
-    parsed by a few tasks. When the scan already has enough splits, as with
-    a large feed of many files, the plan is returned unchanged (no shuffle).
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
