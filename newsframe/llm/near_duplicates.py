@@ -38,9 +38,8 @@ def near_duplicate_classes(
     Texts are in one class when a chain of pairs links them, each pair sharing
     at least ``similarity`` of its aligned shingles; equal texts always are.
     ``n_links`` counts the different texts found similar to the row's text.
-    NULL text counts as empty; empty texts equal each other, and so do texts
-    without words of the same white space. A text of fewer words than a shingle
-    is one shingle. Rows with a NULL id keep a NULL class and link nothing.
+    NULL text counts as empty; all texts without words are one class. A text of
+    fewer words than a shingle is one shingle. Rows with a NULL id keep a NULL class and link nothing.
     Other columns are ignored.
 
     Copies are reduced to one representative before sketching. In each bucket
