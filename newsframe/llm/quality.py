@@ -90,7 +90,9 @@ def judge_quality(docs: DataFrame, text_col: str = "text", group_cols: tuple[str
         "__own": F.to_json(F.struct(*group_cols)), "__wide": F.to_json(F.struct(group_cols[0])),
     })
     stats = materialize(stats)
-    sizes = stats.where("not base_failed").groupBy("__own").agg(F.count("*").alias("__size"))
+    # what is joined below has one row per group and is written first: Spark then knows that it is small enough
+    # to broadcast, and leaves the documents of a large group where they are
+    sizes = materialize(stats.where("not base_failed").groupBy("__own").agg(F.count("*").alias("__size")))
     stats = stats.join(sizes, "__own", "left").withColumn("__group", F.when(F.col("__size") >= LEAST_GROUP, F.col("__own")).otherwise(F.col("__wide")))
     estimates = minimum_determinant(stats.where("not base_failed").select("__group", *FEATURES))
     judged = stats.join(estimates, "__group", "left").withColumn("distance", _distance() / F.col("scale"))
@@ -110,7 +112,7 @@ def keep_good(docs: DataFrame, text_col: str = "text", group_cols: tuple[str, ..
 def minimum_determinant(vectors: DataFrame, most_steps: int = 15) -> DataFrame:
     """Per ``__group``: mean, Cholesky factor of the covariance, and ``scale`` of the squared distances."""
     names = list(FEATURES)
-    middle = vectors.groupBy("__group").agg(*[F.percentile_approx(c, 0.5, 10_000).alias(f"mean{i}") for i, c in enumerate(names)])
+    middle = materialize(vectors.groupBy("__group").agg(*[F.percentile_approx(c, 0.5, 10_000).alias(f"mean{i}") for i, c in enumerate(names)]))
     spread = vectors.join(middle, "__group").groupBy("__group").agg(
         *[F.first(f"mean{i}").alias(f"mean{i}") for i in range(len(names))],
         *[(1.4826 * F.percentile_approx(F.abs(F.col(c) - F.col(f"mean{i}")), 0.5, 10_000)).alias(f"mad{i}") for i, c in enumerate(names)],
@@ -120,7 +122,7 @@ def minimum_determinant(vectors: DataFrame, most_steps: int = 15) -> DataFrame:
     volume = math.inf
     for _ in range(most_steps):
         near = vectors.join(estimate, "__group").withColumn("__d", _distance())
-        limits = near.groupBy("__group").agg(F.percentile_approx("__d", CORE_SHARE, 10_000).alias("__limit"))
+        limits = materialize(near.groupBy("__group").agg(F.percentile_approx("__d", CORE_SHARE, 10_000).alias("__limit")))
         core = near.join(limits, "__group").where("__d <= __limit")
         moments = core.groupBy("__group").agg(
             *[F.avg(c).alias(f"mean{i}") for i, c in enumerate(names)],
@@ -133,7 +135,7 @@ def minimum_determinant(vectors: DataFrame, most_steps: int = 15) -> DataFrame:
         volume = now
     scale = vectors.join(estimate, "__group").withColumn("__d", _distance()).groupBy("__group").agg(
         F.greatest(F.lit(1.0), F.percentile_approx("__d", 0.5, 10_000) / MEDIAN_DISTANCE).alias("scale"))
-    return estimate.join(scale, "__group").select("__group", "scale", *_estimate_columns())
+    return materialize(estimate.join(scale, "__group").select("__group", "scale", *_estimate_columns()))
 
 
 def _estimate_columns() -> list[str]:
