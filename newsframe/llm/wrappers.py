@@ -179,14 +179,18 @@ def main_element(wrapper: dict) -> tuple[str, list[str]]:
         node = wrapper
         while inner := [x for x in node["nodes"] if x["label"] != "#" and not x.get("repeated") and size(x) >= 0.7 * all_text]:
             node = inner[0]
-    fixed = []
+    fixed, fixed_size, slot_size = [], 0, 0
     todo = [node]
     while todo:
         x = todo.pop()
         todo += x["nodes"]
-        if x["label"] == "#" and _is_template(x):
+        if x["label"] == "#" and _is_template(x) and x["pages"] >= node["pages"]:
             fixed.append(x["text"])
-    return node["label"], sorted(fixed)
+            fixed_size += x["size"]
+        elif x["label"] == "#":
+            slot_size += x["size"]
+    # where most of the text is the same, the pages are copies of one article, not a template around different ones
+    return node["label"], sorted(fixed) if fixed_size < slot_size else []
 
 
 def _is_template(node: dict) -> bool:
