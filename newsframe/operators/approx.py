@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsframe.functions.text import codepoint_length
+from newsframe.session import materialize
 
 # Relative standard deviation of the HyperLogLog++ estimates.
 DISTINCT_RSD = 0.01
@@ -53,8 +54,8 @@ def approx_top_bylines(articles: DataFrame, k: int = 20, min_share: float = 0.01
     guaranteed-out (0.5%) levels.
     """
     bylined = articles.where(F.col("authors") != "")
-    counts = bylined.groupBy(F.col("authors").alias("author")).agg(F.count(F.lit(1)).alias("est_count"))
-    total = bylined.agg(F.count(F.lit(1)).alias("_n")).withColumn("_k", F.lit(0))
+    counts = materialize(bylined.groupBy(F.col("authors").alias("author")).agg(F.count(F.lit(1)).alias("est_count")))
+    total = counts.agg(F.sum("est_count").alias("_n")).withColumn("_k", F.lit(0))
     return (
         counts.withColumn("_k", F.lit(0))
         .join(F.broadcast(total), "_k")
@@ -67,7 +68,6 @@ def approx_top_bylines(articles: DataFrame, k: int = 20, min_share: float = 0.01
 
 def approx_distinct_terms(tokens: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """One row: exact number of token rows and estimated distinct non-empty tokens."""
-    terms = tokens.select(F.explode_outer(F.filter("tokens", lambda t: t != "")).alias("term"))
-    articles = tokens.agg(F.count(F.lit(1)).alias("articles")).withColumn("_k", F.lit(0))
-    distinct = terms.agg(F.approx_count_distinct("term", rsd).alias("approx_terms")).withColumn("_k", F.lit(0))
-    return articles.join(distinct, "_k").select("articles", "approx_terms")
+    terms = tokens.select(F.posexplode_outer(F.filter("tokens", lambda t: t != "")).alias("place", "term"))
+    first = F.coalesce("place", F.lit(0)) == 0
+    return terms.agg(F.count(F.when(first, 1)).alias("articles"), F.approx_count_distinct("term", rsd).alias("approx_terms"))

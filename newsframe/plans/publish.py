@@ -171,6 +171,22 @@ def feed_writes(articles: DataFrame) -> DataFrame:
     return authors.unionByName(categories).unionByName(yearly).unionByName(total)
 
 
+def reconcile(articles: DataFrame, store_cells: DataFrame) -> DataFrame:
+    """Every cell that the articles give or the store holds, with both values and how they compare.
+
+    ``status`` is the first that applies: ``missing`` from the store, ``stale``
+    (no longer given by the articles), ``unreadable`` (not a number), ``match``
+    (equal but for rounding), ``differs``.
+    """
+    given = feed_writes(articles).select(*K.CELL_KEY, F.col("value").alias("feed_value"))
+    stored = K.stored_numbers(store_cells).select(*K.CELL_KEY, F.col("value").alias("stored_value"), F.lit(True).alias("_stored"))
+    status = (
+        F.when(F.col("_stored").isNull(), "missing").when(F.col("feed_value").isNull(), "stale").when(F.col("stored_value").isNull(), "unreadable")
+        .when(F.abs(F.col("feed_value") - F.col("stored_value")) <= F.col("feed_value") * 1e-9, "match").otherwise("differs")
+    )
+    return given.join(stored, list(K.CELL_KEY), "full").select(*K.CELL_KEY, "feed_value", "stored_value", status.alias("status"))
+
+
 def run_rebuild(spark: SparkSession, articles: DataFrame, store_cells: DataFrame, store_root: str) -> DataFrame:
     """Compute the four result sets from cleaned articles and merge them straight into the store."""
     stored = current_cells(spark, store_root, store_cells)

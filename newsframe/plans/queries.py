@@ -16,13 +16,17 @@ from newsframe.operators import keyed as K
 from newsframe.operators import lookup as L
 from newsframe.operators import summaries as S
 from newsframe.operators import tfidf as TF
+from newsframe.operators.deliveries import current_articles as latest_deliveries
+from newsframe.operators.trends import trending_terms_by_month as rising_terms
 from newsframe.plans import jobs, publish
 from newsframe.session import materialize, run_dir
+from newsframe.sinks.daily import day_summary, land_by_day, read_days
 from newsframe.sinks.writers import tsv_article_line, write_lines, write_parquet
 from newsframe.sources import feed as FEED
 from newsframe.sources import results as R
 from newsframe.sources import tsv as TSV
 from newsframe.sources.tables import read_table
+from newsframe.sources.tsv_repair import repair_export
 
 
 def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,6 +71,18 @@ def ingest_news_feed(spark, tables_dir):
     return jobs.run_ingest(spark, _feed(spark, tables_dir), run_dir(spark, "ingest"))
 
 
+def current_articles(spark, tables_dir):
+    path = run_dir(spark, "current_articles")
+    write_parquet(latest_deliveries(_feed(spark, tables_dir)), path)
+    return spark.read.parquet(path)
+
+
+def partition_feed_by_arrival_day(spark, tables_dir):
+    path = run_dir(spark, "daily_feed")
+    land_by_day(_feed(spark, tables_dir), path)
+    return day_summary(read_days(spark, path))
+
+
 # ---- summaries -----------------------------------------------------------------
 
 def category_counts(spark, tables_dir):
@@ -175,6 +191,14 @@ def audit_tsv_export(spark, tables_dir):
     return TSV.audit_export(_tsv(spark, tables_dir))
 
 
+def repair_tsv_export(spark, tables_dir):
+    path = run_dir(spark, "repaired_export")
+    mended, broken = repair_export(_tsv(spark, tables_dir))
+    write_parquet(mended, f"{path}/articles")
+    write_parquet(broken, f"{path}/quarantine")
+    return spark.read.parquet(f"{path}/articles")
+
+
 def legacy_tsv_author_influence(spark, tables_dir):
     strict = TSV.read_strict(_tsv(spark, tables_dir))
     return A.order_by_author_desc(A.influence_from_stats(A.author_stats(strict, require_description=False)))
@@ -259,6 +283,10 @@ def category_vocabulary_drift(spark, tables_dir):
     return TF.category_vocabulary_drift(TF.headline_tokens(articles(spark, tables_dir), "category", "date"))
 
 
+def trending_terms_by_month(spark, tables_dir):
+    return rising_terms(_tokens(spark, tables_dir, "date"))
+
+
 def top_terms_by_category(spark, tables_dir):
     return TF.top_terms_by_category(_tokens(spark, tables_dir, "category"))
 
@@ -348,7 +376,11 @@ def publish_avg_headline_len(spark, tables_dir):
 
 
 def rebuild_keyed_tables_from_feed(spark, tables_dir):
-    return publish.run_rebuild(spark, articles(spark, tables_dir), _store(spark, tables_dir), run_dir(spark, "store"))
+    return publish.run_rebuild(spark, _articles_once(spark, tables_dir, *FEED.ARTICLE_FIELDS), _store(spark, tables_dir), run_dir(spark, "store"))
+
+
+def reconcile_keyed_store(spark, tables_dir):
+    return publish.reconcile(_articles_once(spark, tables_dir, *FEED.ARTICLE_FIELDS), _store(spark, tables_dir))
 
 
 def _requests(spark, tables_dir):
@@ -471,6 +503,12 @@ def stream_dedup_feed_lines(spark, tables_dir):
     return SJ.run_dedup(spark, feed_stream_path(tables_dir), run_dir(spark, "stream_dedup"))
 
 
+def stream_quarantine_rates(spark, tables_dir):
+    from newsframe.streaming import jobs as SJ
+
+    return SJ.run_quarantine_rates(spark, feed_stream_path(tables_dir), run_dir(spark, "stream_rates"))
+
+
 def stream_late_arrival_counts(spark, tables_dir):
     from newsframe.streaming import jobs as SJ
 

@@ -65,11 +65,10 @@ def field_text(m: Column, value: Column, key: str) -> Column:
 
 
 CORRUPT = "_corrupt_record"
-ARTICLE_STRUCT = ", ".join(f"{k} string" for k in (*ARTICLE_FIELDS, CORRUPT))
 
 
-def parse_feed(feed: DataFrame) -> DataFrame:
-    """All feed columns plus ``json_ok`` and the five article fields (NULL when absent).
+def parse_feed(feed: DataFrame, fields: tuple[str, ...] = ARTICLE_FIELDS) -> DataFrame:
+    """All feed columns plus ``json_ok`` and the text of each of ``fields`` (NULL when absent).
 
     No rows are dropped, so quarantine and quality reports can see every line.
 
@@ -84,11 +83,11 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     # without this, a key repeated in any nested object makes the variant parse reject the line
     feed.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     options = dict(STRICT_JSON, columnNameOfCorruptRecord=CORRUPT)
-    s = F.from_json(F.col("value"), ARTICLE_STRUCT, options)
+    s = F.from_json(F.col("value"), ", ".join(f"{k} string" for k in (*fields, CORRUPT)), options)
     m = F.from_json(F.col("value"), "map<string,string>", STRICT_JSON)
     value = F.col("value")
     any_field = F.lit(False)
-    for k in ARTICLE_FIELDS:
+    for k in fields:
         any_field = any_field | F.col("_s")[k].isNotNull()
     trusted = F.col("_s").isNotNull() & F.col("_s")[CORRUPT].isNull() & any_field
     json_ok = F.when(trusted, F.lit(True)).otherwise(m.isNotNull())
@@ -101,7 +100,7 @@ def parse_feed(feed: DataFrame) -> DataFrame:
             .otherwise(field_text(m, value, k))
         )
 
-    row = F.struct(*[F.col(c) for c in feed.columns], json_ok.alias("json_ok"), *[field(k).alias(k) for k in ARTICLE_FIELDS])
+    row = F.struct(*[F.col(c) for c in feed.columns], json_ok.alias("json_ok"), *[field(k).alias(k) for k in fields])
     return feed.withColumn("_s", s).select(F.inline(F.array(row)))
 
 
