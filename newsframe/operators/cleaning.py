@@ -53,8 +53,3 @@ def feed_quality_report(feed: DataFrame) -> DataFrame:
         .groupBy("feed_file", "outcome")
         .agg(F.count(F.lit(1)).alias("line_count"))
     )
-
-
-def outcome_totals(feed: DataFrame) -> DataFrame:
-    """Number of lines per outcome over the whole feed."""
-    return with_outcome(feed.select("line_id", "value")).groupBy("outcome").agg(F.count(F.lit(1)).alias("line_count"))

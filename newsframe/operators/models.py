@@ -23,18 +23,21 @@ SEED = 42
 
 def with_feature_vectors(tokens: DataFrame, kind: str = "tfidf", num_features: int = TF.NUM_FEATURES,
                          *extra: str) -> DataFrame:
-    """line_id, ``extra`` columns and ``features``: a sparse ML vector of TF-IDF weights or raw term counts."""
+    """line_id, ``extra`` columns and ``features``: a sparse ML vector of TF-IDF weights or raw term counts.
+
+    ``is_zero`` tells whether all weights are 0. The rows are written once, so
+    that iterative fits don't compute them again.
+    """
     if kind == "tfidf":
         v = TF.tfidf_vectors(tokens, num_features, *extra)
-        values = F.col("weights")
     else:
         v = tokens.select("line_id", *extra, TF.bucket_counts(F.col("tokens"), num_features).alias("_bc")).select(
             "line_id", *extra, F.lit(num_features).alias("size"),
             F.transform("_bc", lambda e: e["bucket"]).alias("indices"),
             F.transform("_bc", lambda e: e["tf"].cast("double")).alias("weights"),
         )
-        values = F.col("weights")
-    return v.select("line_id", *extra, TF.as_ml_vector(F.col("size"), F.col("indices"), values).alias("features"))
+    features = TF.vector_struct(F.col("size"), F.col("indices"), F.col("weights")).alias("features")
+    return TF.as_ml_vectors(v.select("line_id", *extra, F.forall("weights", lambda w: w == 0).alias("is_zero"), features), "features")
 
 
 def topic_clusters(features: DataFrame, k: int = 12, max_iter: int = 20, seed: int = SEED) -> DataFrame:
@@ -43,14 +46,13 @@ def topic_clusters(features: DataFrame, k: int = 12, max_iter: int = 20, seed: i
     Articles whose vector is all zeros (every bucket in every article) carry
     no direction and are left out of the fit; they are assigned cluster -1.
     """
-    norm_ok = F.aggregate(vector_to_array("features"), F.lit(0.0), lambda acc, x: acc + x * x) > 0
-    fit_rows = features.where(norm_ok).persist(StorageLevel.MEMORY_AND_DISK)  # read once per iteration
+    fit_rows = features.where("not is_zero").persist(StorageLevel.MEMORY_AND_DISK)  # read once per iteration
     model = KMeans(k=k, maxIter=max_iter, seed=seed, distanceMeasure="cosine", initMode="random",
                    featuresCol="features").fit(fit_rows)
     fit_rows.unpersist()
-    assigned = model.transform(features.where(norm_ok)).select(
+    assigned = model.transform(features.where("not is_zero")).select(
         "line_id", F.col("prediction").cast("int").alias("cluster"))
-    empty = features.where(~norm_ok).select("line_id", F.lit(-1).alias("cluster"))
+    empty = features.where("is_zero").select("line_id", F.lit(-1).alias("cluster"))
     return assigned.unionByName(empty)
 
 

@@ -13,6 +13,7 @@ from newsframe.operators import authors as A
 from newsframe.operators import summaries as S
 from newsframe.operators import tfidf as TF
 from newsframe.operators.cleaning import ARTICLE_COLUMNS, clean_parsed, with_outcome
+from newsframe.session import materialize
 from newsframe.sinks.writers import (
     author_score_line,
     category_stats_line,
@@ -20,7 +21,8 @@ from newsframe.sinks.writers import (
     write_lines,
     write_parquet,
 )
-from newsframe.sources.feed import OUTCOME_OK
+from newsframe.sources.feed import ARTICLE_FIELDS, OUTCOME_OK
+from newsframe.sources.text_files import number_lines, split_lines
 
 
 def run_ingest(spark: SparkSession, feed: DataFrame, out_dir: str) -> DataFrame:
@@ -51,6 +53,23 @@ def run_ingest(spark: SparkSession, feed: DataFrame, out_dir: str) -> DataFrame:
     return spark.read.parquet(articles_path)
 
 
+def ingest_text_files(spark: SparkSession, folder: str, out_dir: str, name_col: str | None = None) -> DataFrame:
+    """Clean a folder of JSON-lines files, keeping each article's file and line number.
+
+    Writes ``articles`` (``feed_file``, ``line_no`` and the five fields) and
+    ``quarantine`` (every other line with its ``outcome`` and text) under
+    ``out_dir``; a rerun replaces both. ``feed_file`` is the file's path or, in a
+    folder partitioned by ``name_col``, that column's value. Returns the articles.
+    """
+    parsed = with_outcome(split_lines(spark, folder, name_col))
+    failed = F.col("outcome") != OUTCOME_OK
+    # the text of good lines isn't needed any more
+    parsed = number_lines(materialize(parsed.withColumn("value", F.when(failed, F.col("value"))))).withColumnRenamed("file", "feed_file")
+    write_parquet(parsed.where(~failed).select("feed_file", "line_no", *ARTICLE_FIELDS), f"{out_dir}/articles")
+    write_parquet(parsed.where(failed).select("feed_file", "line_no", "outcome", "value"), f"{out_dir}/quarantine")
+    return spark.read.parquet(f"{out_dir}/articles")
+
+
 ANALYSIS_OUTPUTS = (
     "author_influence",
     "hot_categories",
@@ -96,9 +115,9 @@ TFIDF_FILE_SCHEMA = (
 def write_tfidf(vectors: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Parquet with ``headline`` and a sparse ML vector column ``tfidf_features``."""
     out = vectors.select(
-        "line_id", "headline", TF.as_ml_vector(F.col("size"), F.col("indices"), F.col("weights")).alias("tfidf_features")
+        "line_id", "headline", TF.vector_struct(F.col("size"), F.col("indices"), F.col("weights")).alias("tfidf_features")
     )
-    write_parquet(out, path, mode)
+    write_parquet(TF.as_ml_vectors(out, "tfidf_features"), path, mode)
 
 
 def run_analyses(spark: SparkSession, articles: DataFrame, out_dir: str, mode: str = "overwrite") -> DataFrame:

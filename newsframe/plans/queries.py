@@ -452,27 +452,24 @@ def similar_headline_pairs(spark, tables_dir):
 
 def headline_topic_clusters(spark, tables_dir):
     from newsframe.operators import models as M
-    from newsframe.session import materialize
 
     tokens = materialize(_tokens(spark, tables_dir))
-    return M.topic_clusters(materialize(M.with_feature_vectors(tokens, "tfidf")))
+    return M.topic_clusters(M.with_feature_vectors(tokens, "tfidf"))
 
 
 def headline_topics(spark, tables_dir):
     from newsframe.operators import models as M
-    from newsframe.session import materialize
 
     tokens = _tokens(spark, tables_dir)
-    return M.headline_topics(materialize(M.with_feature_vectors(tokens, "counts")))
+    return M.headline_topics(M.with_feature_vectors(tokens, "counts"))
 
 
 def headline_category_classifier(spark, tables_dir, holdout_modulus: int = 5):
     """Train on articles whose line_id is not a multiple of ``holdout_modulus``; predict the rest."""
     from newsframe.operators import models as M
-    from newsframe.session import materialize
 
     tokens = _tokens(spark, tables_dir, "category")
-    feats = materialize(M.with_feature_vectors(tokens, "counts", TF.NUM_FEATURES, "category"))
+    feats = M.with_feature_vectors(tokens, "counts", TF.NUM_FEATURES, "category")
     held_out = (F.col("line_id") % holdout_modulus) == 0
     indexer, model = M.train_category_classifier(feats.where(~held_out))
     return M.predict_categories(indexer, model, feats.where(held_out).drop("category"))

@@ -12,6 +12,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def work_root(spark: SparkSession) -> str:
@@ -50,7 +51,7 @@ def build_local_session(app: str = "newsframe", cores: str = "*", shuffle_partit
     )
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, schema: StructType | None = None) -> DataFrame:
     """Write ``df`` once as Parquet under the checkpoint folder and continue from that table.
 
     Used where a multi-branch plan would otherwise recompute an expensive
@@ -58,11 +59,12 @@ def materialize(df: DataFrame) -> DataFrame:
     cuts the lineage, so it also survives the loss of the executors that
     computed it. Parquet keeps it columnar and compressed, unlike an RDD
     checkpoint of serialised rows. The table is deleted when the application
-    ends, since results that read it may be used until then.
+    ends, since results that read it may be used until then. ``schema`` says
+    how to read the columns, where that differs from how they were written.
     """
     spark = df.sparkSession
     path = run_dir(spark, "materialized")
     df.write.parquet(path)
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     location.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(location)
-    return spark.read.parquet(path)
+    return (spark.read.schema(schema) if schema else spark.read).parquet(path)

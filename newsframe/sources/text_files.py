@@ -12,21 +12,36 @@ from pyspark.sql import functions as F
 from newsframe.session import materialize
 
 
-def numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of the text files in ``folder``: ``file``, ``line_no`` (from 1) and ``value``.
+def split_lines(spark: SparkSession, folder: str, name_col: str | None = None) -> DataFrame:
+    """Every line of the text files in ``folder`` with where it was read: ``path``, ``split`` and ``at``, which grows within a split.
 
-    Large files are read in several splits. Lines are numbered within their
-    split, and the splits before it in the file add their number of lines, so
-    no file has to pass through one task. Lines end at LF, CR or CRLF.
+    ``file`` names the file: its path or, in a folder partitioned by
+    ``name_col``, that column's value. Lines end at LF, CR or CRLF.
     """
-    lines = spark.read.text(folder).select(
-        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"),
+    reader = spark.read.schema(f"value string, {name_col} string") if name_col else spark.read
+    path = F.col("_metadata.file_path")
+    return reader.text(folder).select(
+        path.alias("path"), (F.col(name_col) if name_col else path).alias("file"), F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("at"), "value")
-    lines = materialize(lines)
-    splits = lines.groupBy("file", "split").agg(F.count(F.lit(1)).alias("n"), F.min("at").alias("first"))
-    earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
-    return lines.join(splits, ["file", "split"]).select("file", (F.col("at") - F.col("first") + F.col("before") + 1).alias("line_no"), "value")
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Replace the place columns of ``split_lines`` by ``line_no``, the line's position in its file, from 1.
+
+    ``lines`` must have been written since they were read, with all their rows.
+    Lines are numbered within their split, and the splits before it in the file
+    add their number of lines, so no file has to pass through one task.
+    """
+    splits = lines.groupBy("path", "split").agg(F.count(F.lit(1)).alias("n"), F.min("at").alias("first"))
+    earlier = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = materialize(splits.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))).drop("n"))
+    number = F.col("at") - F.col("first") + F.col("before") + 1
+    return lines.join(splits, ["path", "split"]).withColumn("line_no", number).drop("path", "split", "at", "first", "before")
+
+
+def numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of the text files in ``folder``: ``file``, ``line_no`` (from 1) and ``value``."""
+    return number_lines(materialize(split_lines(spark, folder))).select("file", "line_no", "value")
 
 
 def _line_id():

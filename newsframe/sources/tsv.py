@@ -57,6 +57,12 @@ def read_split_padded(lines: DataFrame) -> DataFrame:
     )
 
 
+def read_split(lines: DataFrame) -> DataFrame:
+    """Lines of a clean export, split at every tab; quotes are ordinary and empty fields stay ''."""
+    parts = F.split(F.col("value"), "\t")
+    return lines.select(*[F.get(parts, i).alias(k) for i, k in enumerate(ARTICLE_FIELDS)])
+
+
 def audit_export(lines: DataFrame) -> DataFrame:
     """Per export file and field count, the number of lines."""
     return (

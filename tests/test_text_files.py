@@ -1,5 +1,7 @@
 """Raw text files in, and results that hostile values can't break."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,8 +11,10 @@ from newsframe.operators import tfidf as TF
 from newsframe.operators.cleaning import clean_articles
 from newsframe.operators.ranking import global_row_number
 from newsframe.plans import jobs
+from newsframe.plans.file_workflow import run_through_files
 from newsframe.sources import results as R
 from newsframe.sources.feed import parse_feed_lines
+from newsframe.sources.tables import STORE_CELLS
 from newsframe.sources.text_files import numbered_lines, read_feed_files, read_result_files
 from tests.conftest import feed_frame
 
@@ -79,3 +83,28 @@ def test_vocabulary_is_compared_with_the_year_before(spark):
     feed = feed_frame(spark, [LINE % ("A", d, "Ann", h) for d, h in (("2019-01-01", "old  word"), ("2020-01-01", "Old new new"), ("2022-01-01", "old"), ("x", "word"))])
     rows = TF.category_vocabulary_drift(TF.headline_tokens(clean_articles(feed), "category", "date")).collect()
     assert {r.year: (r.term_count, r.new_term_count, r.new_term_share) for r in rows} == {"2019": (2, 2, 1.0), "2020": (2, 1, 0.5), "2022": (1, 1, 1.0)}
+
+
+def test_the_workflow_through_files_ends_in_the_store(spark, tmp_path):
+    (tmp_path / "feed").mkdir()
+    lines = [LINE % ("A", "2020-01-01", "Ann", "fo\\\"ur"), "bad", LINE % ("B\\tC", "2021-01-02", "Bob\\nCy", "sixsix"), LINE % ("A", "x", "", "")]
+    (tmp_path / "feed" / "x.jsonl").write_text("\n".join(lines))
+    stored = [(1, "news_category_hot", "Z", "stats:hot_score", dt.datetime(2020, 1, 1), "1.5")]
+    for out in ("once", "again"):
+        cells = run_through_files(spark, str(tmp_path / "feed"), spark.createDataFrame(stored, STORE_CELLS), str(tmp_path / out)).collect()
+        assert {(c.row_key, c.column_name): c.value for c in cells} == {
+            ("Ann", "profile:influence_score"): 0.05, ("Bob Cy", "profile:influence_score"): 0.06,
+            ("A", "stats:article_count"): 1, ("A", "stats:avg_headline_len"): 5, ("A", "stats:hot_score"): 0.05,
+            ("B C", "stats:article_count"): 1, ("B C", "stats:avg_headline_len"): 6, ("B C", "stats:hot_score"): 0.06,
+            ("2020", "metrics:news_count"): 1, ("2021", "metrics:news_count"): 1, ("total", "metrics:avg_headline_len"): 5.5,
+            ("Z", "stats:hot_score"): 1.5}
+
+
+def test_failed_lines_of_files_go_to_quarantine(spark, tmp_path):
+    (tmp_path / "feed").mkdir()
+    (tmp_path / "feed" / "x.jsonl").write_text("\nbad\n" + LINE % ("A", "2020-01-01", "Ann", "four"))
+    for _ in range(2):
+        rows = jobs.ingest_text_files(spark, str(tmp_path / "feed"), str(tmp_path / "out")).collect()
+        assert [(r.line_no, r.headline) for r in rows] == [(3, "four")] and rows[0].feed_file.endswith("feed/x.jsonl")
+        failed = spark.read.parquet(str(tmp_path / "out" / "quarantine")).collect()
+        assert {(r.line_no, r.outcome, r.value) for r in failed} == {(1, "invalid", ""), (2, "invalid", "bad")}
