@@ -103,8 +103,10 @@ def _leader_pairs(entries: DataFrame, known: DataFrame | None, turn: int) -> Dat
         entries = entries.withColumn("class", F.col("id"))
     order = F.xxhash64("id", "key", F.lit(turn))
     leader = F.struct("id", "class")
+    # the first pass has compared all members with the smallest id
+    first = F.min_by(leader, F.xxhash64("key", "id", F.lit(turn))) if turn else F.min(leader)
     leaders = entries.groupBy("key").agg(
-        F.min(leader).alias("first"), F.min_by(leader, order).alias("low"), F.max_by(leader, order).alias("high"),
+        first.alias("first"), F.min_by(leader, order).alias("low"), F.max_by(leader, order).alias("high"),
         F.min("class").alias("c0"), F.max("class").alias("c1"),
     ).where("c0 <> c1").select("key", F.explode(F.array_distinct(F.array("first", "low", "high"))).alias("leader"))
     return (
