@@ -27,6 +27,10 @@ CUTOFF = 64.0
 #: Median squared distance of four independent normal statistics.
 MEDIAN_DISTANCE = 3.357
 
+#: Groups whose estimates (under 200 bytes each) are sent to every task, so that the documents of a large group
+#: needn't meet in one. Those of more groups are joined as Spark sees fit.
+BROADCAST_GROUPS = 50_000
+
 #: Statistic vector and the least spread that each statistic is taken to have, so that a
 #: group whose documents nearly all agree doesn't reject slight differences.
 FEATURES = {"log_word_length": 0.08, "symbol_rate": 0.06, "duplicate_line_rate": 0.1, "repeated_word_rate": 0.1}
@@ -90,12 +94,11 @@ def judge_quality(docs: DataFrame, text_col: str = "text", group_cols: tuple[str
         "__own": F.to_json(F.struct(*group_cols)), "__wide": F.to_json(F.struct(group_cols[0])),
     })
     stats = materialize(stats)
-    # what is joined below has one row per group and is written first: Spark then knows that it is small enough
-    # to broadcast, and leaves the documents of a large group where they are
     sizes = materialize(stats.where("not base_failed").groupBy("__own").agg(F.count("*").alias("__size")))
-    stats = stats.join(sizes, "__own", "left").withColumn("__group", F.when(F.col("__size") >= LEAST_GROUP, F.col("__own")).otherwise(F.col("__wide")))
+    few = sizes.count() <= BROADCAST_GROUPS
+    stats = stats.join(_sent(sizes, few), "__own", "left").withColumn("__group", F.when(F.col("__size") >= LEAST_GROUP, F.col("__own")).otherwise(F.col("__wide")))
     estimates = minimum_determinant(stats.where("not base_failed").select("__group", *FEATURES))
-    judged = stats.join(estimates, "__group", "left").withColumn("distance", _distance() / F.col("scale"))
+    judged = stats.join(_sent(estimates, few), "__group", "left").withColumn("distance", _distance() / F.col("scale"))
     return (
         judged.withColumn("kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= cutoff))
         .drop("__own", "__wide", "__size", "__group", "scale", *_estimate_columns())
@@ -113,7 +116,8 @@ def minimum_determinant(vectors: DataFrame, most_steps: int = 15) -> DataFrame:
     """Per ``__group``: mean, Cholesky factor of the covariance, and ``scale`` of the squared distances."""
     names = list(FEATURES)
     middle = materialize(vectors.groupBy("__group").agg(*[F.percentile_approx(c, 0.5, 10_000).alias(f"mean{i}") for i, c in enumerate(names)]))
-    spread = vectors.join(middle, "__group").groupBy("__group").agg(
+    few = middle.count() <= BROADCAST_GROUPS
+    spread = vectors.join(_sent(middle, few), "__group").groupBy("__group").agg(
         *[F.first(f"mean{i}").alias(f"mean{i}") for i in range(len(names))],
         *[(1.4826 * F.percentile_approx(F.abs(F.col(c) - F.col(f"mean{i}")), 0.5, 10_000)).alias(f"mad{i}") for i, c in enumerate(names)],
     )
@@ -121,9 +125,9 @@ def minimum_determinant(vectors: DataFrame, most_steps: int = 15) -> DataFrame:
     estimate = materialize(_factor(spread.withColumns(start)))
     volume = math.inf
     for _ in range(most_steps):
-        near = vectors.join(estimate, "__group").withColumn("__d", _distance())
+        near = vectors.join(_sent(estimate, few), "__group").withColumn("__d", _distance())
         limits = materialize(near.groupBy("__group").agg(F.percentile_approx("__d", CORE_SHARE, 10_000).alias("__limit")))
-        core = near.join(limits, "__group").where("__d <= __limit")
+        core = near.join(_sent(limits, few), "__group").where("__d <= __limit")
         moments = core.groupBy("__group").agg(
             *[F.avg(c).alias(f"mean{i}") for i, c in enumerate(names)],
             *[F.covar_pop(names[i], names[j]).alias(f"cov{i}{j}") for i, j in PAIRS],
@@ -133,11 +137,16 @@ def minimum_determinant(vectors: DataFrame, most_steps: int = 15) -> DataFrame:
         if now is None or now > volume - 1e-3:
             break
         volume = now
-    scale = vectors.join(estimate, "__group").withColumn("__d", _distance()).groupBy("__group").agg(
+    scale = vectors.join(_sent(estimate, few), "__group").withColumn("__d", _distance()).groupBy("__group").agg(
         F.greatest(F.lit(1.0), F.percentile_approx("__d", 0.5, 10_000) / MEDIAN_DISTANCE).alias("scale"))
     return materialize(estimate.join(scale, "__group").select("__group", "scale", *_estimate_columns()))
 
 
+def _sent(groups: DataFrame, few: bool) -> DataFrame:
+    """A table of one row per group, sent to every task if there are ``few``."""
+    return F.broadcast(groups) if few else groups
+
+
 def _estimate_columns() -> list[str]:
     return [f"mean{i}" for i in range(len(FEATURES))] + [f"low{j}{i}" for i, j in PAIRS]
 
