@@ -38,8 +38,8 @@ def mixing(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut the documents into token pieces and place them in training sequences."""
-    return pack_documents(docs, ranks_path())
+    """Cut the documents into token pieces, with their ids, and place them in training sequences."""
+    return pack_documents(docs, ranks_path(), keep_ids=True)
 
 
 STAGES = [("quality", quality), ("near_duplicates", near_duplicates), ("secrets", secrets), ("mixing", mixing), ("packing", packing)]

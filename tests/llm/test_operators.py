@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from newsframe.llm import licenses, mixing, near_duplicates, neighbours, packing, quality, secrets, suffix_tree, warc, wrappers
 from newsframe.llm.components import connected_components
 
@@ -121,6 +122,17 @@ def test_plans_use_every_piece_once():
         assert used == counts
 
 
+def test_training_sequences_hold_the_tokens_of_all_texts(spark, ranks):
+    from newsframe.llm.tokens import TokenIds
+
+    texts = {1: "a few words", 2: None, 3: " ".join(words(1, 3000))}
+    packed = corpus_pipeline.packing(spark, spark.createDataFrame(list(texts.items()), "doc_id bigint, text string"), "").collect()
+    tokens = TokenIds(ranks)
+    for i, text in texts.items():
+        ids = [x for r in sorted((r for r in packed if r.doc_id == i), key=lambda r: r.piece) for x in r.ids]
+        assert ids == [*np.frombuffer(tokens.encode(text or ""), np.int32).tolist(), packing.END_ID]
+
+
 def test_cached_tokens_equal_whole_text_tokens(ranks):
     import pyarrow as pa
 
