@@ -32,11 +32,18 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: A new one ends an open one of the same kind.
 SELF_ENDING = frozenset("p li dt dd tr td th option".split())
 NOT_CONTENT = frozenset("head nav footer aside form menu dialog header object canvas audio video".split())
-#: Words in class, id or role that name something other than the article.
+#: Elements that are never marked by their names: a page's frame, and what says itself that it is the article.
+FRAME = frozenset("html body main article".split())
+#: Class, id and role names of something other than the article.
 NOT_CONTENT_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies disqus "
     "footer gdpr menu modal nav navbar navigation newsletter notice notification overlay pagination popup promo promoted recommended related replies search "
     "share sharing sidebar signup skip social sponsor sponsored subscribe subscription toolbar widget".split())
+#: Words that such a name may be joined with (``site-footer``, ``comment-list``). Others, as in ``has-sidebar`` or
+#: ``comments-open``, say something about an element that may well hold the article.
+JOINED_WORDS = frozenset(
+    "area article articles bar block bottom box button buttons center container entries entry form global group holder icon icons inner item items left link links "
+    "list main mobile outer page panel post posts primary right secondary section site slot stories story top unit wrap wrapper x".split())
 
 #: Pages that must agree on a text before it counts as part of the template.
 TEMPLATE_PAGES = 5
@@ -85,12 +92,14 @@ def parse(page: str) -> dict:
 def _label(name: str, attributes: str) -> str:
     """Element name with the words of its class, id and role; ``!`` marks what isn't article text."""
     words: list[str] = []
-    hidden = False
+    other = name in NOT_CONTENT
     if attributes:
         for key, value in ATTRIBUTE.findall(attributes):
-            hidden |= key.lower() == "hidden"
-            words += re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", value).lower())
-    other = hidden or name in NOT_CONTENT or not NOT_CONTENT_WORDS.isdisjoint(words)
+            other |= key.lower() == "hidden" and name not in ("html", "body")
+            for given in value.strip("\"'").split():
+                parts = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", given).lower())
+                words += parts
+                other |= name not in FRAME and not NOT_CONTENT_WORDS.isdisjoint(parts) and (NOT_CONTENT_WORDS | JOINED_WORDS).issuperset(parts)
     return ".".join([name, *dict.fromkeys(words)]) + "!" * other
 
 
@@ -177,7 +186,7 @@ def main_element(wrapper: dict) -> tuple[str, list[str]]:
     node = max(article, key=lambda x: (x["label"].startswith("article"), x["total"]), default=None)
     if node is None:  # go down while one child holds nearly all of the text
         node = wrapper
-        while inner := [x for x in node["nodes"] if x["label"] != "#" and not x.get("repeated") and size(x) >= 0.7 * all_text]:
+        while all_text and (inner := [x for x in node["nodes"] if x["label"] != "#" and not x.get("repeated") and size(x) >= 0.7 * all_text]):
             node = inner[0]
     fixed, fixed_size, slot_size = [], 0, 0
     todo = [node]

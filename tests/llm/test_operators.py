@@ -192,6 +192,14 @@ def test_articles_without_what_surrounds_them(spark):
     assert found[50] == "" and found[51] == "deep"
 
 
+def test_names_that_only_mention_other_parts_keep_the_article(spark):
+    body = '<html class="no-menu"><head><title>t</title></head><body class="{2}"><nav>Home</nav><{0} class="{1}"><p>Text {3}</p><div class="site-comments">Nice</div></{0}></body></html>'
+    kinds = [("div", "text", "has-sidebar"), ("article", "post comments-open", ""), ("main", "search", "modal"), ("div", "with-sidebar", ""), ("div", "noAds", "comments")]
+    rows = [(10 * k + i, f"http://h{k}.example/{i}", body.format(*kind, i), 0) for k, kind in enumerate(kinds) for i in range(6)]
+    found = {r.page_id: r.text for r in wrappers.extract_articles(spark.createDataFrame(rows, PAGE)).collect()}
+    assert found == {i: f"Text {i % 10}" for i, *_ in rows}
+
+
 def test_tree_predicts_held_out_texts_better_than_unigrams(spark):
     rng = random.Random(2)
     text = lambda: " ".join(x for _ in range(40) for x in (["red", "fox"] if rng.random() < 0.5 else ["blue", "sky", f"n{rng.randrange(300)}"]))
