@@ -1,13 +1,15 @@
 """Approximate nearest neighbours by cross-polytope hashing.
 
-A table of the index turns unit vectors by a pseudo-rotation (three rounds of
+A table of the index scales vectors to length one, turns them by a pseudo-rotation (three rounds of
 random signs and a fast Hadamard transform) and files each under the signed axis
 nearest to it. A query looks under the axes nearest to its own turned vector.
-What it finds is ranked by the exact inner product.
+Long vectors can have large inner products at wide angles, so each query is
+compared with all of the longest. What it finds is ranked by the exact inner product.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +25,8 @@ TABLES = 6
 #: Share of a table's signed axes that a query looks under. With these settings more than 0.95 of the
 #: true 20 nearest are found even where their cosines are only 0.35 in 64 dimensions.
 PROBED_SHARE = 0.15
+#: Share of the indexed vectors, the longest, that every query is compared with.
+LONGEST_SHARE = 0.05
 #: Indexed vectors that one task compares with queries at a time.
 BLOCK = 8_192
 
@@ -37,8 +41,8 @@ def nearest(
     product in double precision). Equal scores go by smaller id. A query's own id
     is no candidate. Vectors that are NULL, empty, zero, of another length than
     most or hold NULL or non-finite components take no part. Repeated rows count
-    once. Vectors of different lengths (norms) are compared on the unit sphere
-    with one more coordinate, which keeps the order of inner products.
+    once. Vectors may differ in length (norm) by any factor: the axes depend on
+    their direction only, and the longest are compared with every query.
 
     Equal vectors are indexed once with their smallest ids, which are the only
     ones that can be among the nearest. A query that finds fewer than ``k``
@@ -57,22 +61,25 @@ def nearest(
     # one more id than asked for, since one may be the query's own
     distinct = _smallest_ids(numbered, k + 1)
     asked = materialize(clean(queries).where(F.size("v") == width.n).distinct())
-    longest = distinct.agg(F.max(norm)).first()[0]
-    turns = Rotations(width.n + 1, tables)
+    long = distinct.agg(F.percentile_approx(norm, 1 - LONGEST_SHARE)).first()[0]
+    turns = Rotations(width.n, tables)
     probes = max(1, round(probed_share * 2 * turns.width))
+    # the longest are dealt to groups of their own, numbered below zero and about as large as those of an axis
+    groups = math.ceil(LONGEST_SHARE * 2 * turns.width)
 
     def file(batches: Iterator[pa.RecordBatch], query: bool) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             v = _matrix(batch.column("v"))
-            unit = v / (np.linalg.norm(v, axis=1, keepdims=True) if query else longest)
-            rest = np.zeros((len(v), 1)) if query else np.sqrt(np.maximum(0, 1 - (unit**2).sum(axis=1, keepdims=True)))
-            axes = turns.nearest_axes(np.hstack([unit, rest]), probes if query else 1)
+            axes = turns.nearest_axes(v / np.linalg.norm(v, axis=1, keepdims=True), probes if query else 1)
+            if query:
+                axes = np.hstack([axes, np.tile(np.arange(-groups, 0), (len(v), 1))])
             n = axes.shape[1]
             yield pa.RecordBatch.from_arrays(
                 [*(c.take(pa.array(np.repeat(np.arange(len(v)), n))) for c in batch.columns), pa.array(axes.ravel())], [*batch.schema.names, "axis"])
 
     blocks = 1 + distinct.count() // (2 * turns.width * BLOCK)
-    filed = distinct.mapInArrow(lambda b: file(b, False), f"ids array<{kind}>, v array<double>, axis bigint")
+    filed = distinct.where(norm <= long).mapInArrow(lambda b: file(b, False), f"ids array<{kind}>, v array<double>, axis bigint")
+    filed = filed.unionByName(distinct.where(norm > long).withColumn("axis", F.pmod(F.xxhash64("v", F.lit(1)), F.lit(groups)) - groups))
     filed = filed.withColumn("block", F.pmod(F.xxhash64("v"), F.lit(blocks)))
     probing = asked.mapInArrow(lambda b: file(b, True), f"id {kind}, v array<double>, axis bigint")
     probing = probing.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))

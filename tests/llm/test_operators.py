@@ -163,6 +163,20 @@ def test_nearest_agree_with_brute_force(spark):
     assert neighbours.nearest(table.where("vec_id > 1000"), table).where("vec_id < 1004").count() == 0
 
 
+@pytest.mark.parametrize("spread", [0.0, 1.0], ids=["one long", "log-normal"])
+def test_nearest_are_found_among_vectors_of_uneven_length(spark, spread):
+    rng = np.random.default_rng(4)
+    v = rng.normal(size=(4000, 64))
+    v *= np.exp(spread * rng.normal(size=(4000, 1))) / np.linalg.norm(v, axis=1, keepdims=True)
+    v[7] *= 10
+    table = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(v)], "vec_id bigint, embedding array<double>")
+    found = neighbours.nearest(table, table.where("vec_id % 50 = 0")).toPandas().groupby("query_id").vec_id.agg(set)
+    scores = v @ v.T
+    np.fill_diagonal(scores, -np.inf)
+    recall = [len(own & {*np.argsort(-scores[q])[:20]}) / 20 for q, own in found.items()]
+    assert len(recall) == 80 and np.mean(recall) >= 0.95
+
+
 def test_archives_return_what_was_written(spark, tmp_path):
     big = "<p>ü" * 500
     rows = [(1, "http://a/ b", big, 0), (2, None, big, 0), (3, "u", None, 0), (4, "u", "small", 0), (5, "u", "small", 0), (9, "u", big, 0)]
