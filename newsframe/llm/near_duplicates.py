@@ -14,6 +14,7 @@ import bisect
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,10 @@ SIMILARITY = 0.8
 #: With these, two texts of similarity 0.8 share no sketch entry in about 3 of 100,000 cases.
 TABLES = 20
 PICKED = 4
+#: Members of a bucket that are compared with each other at a time.
+BLOCK = 500
+#: Groups that shingles are counted in, to bound how many two texts can share.
+BINS = 128
 
 
 def near_duplicate_classes(
@@ -37,15 +42,17 @@ def near_duplicate_classes(
 
     Texts are in one class when a chain of pairs links them, each pair sharing
     at least ``similarity`` of its aligned shingles; equal texts always are.
-    ``n_links`` counts the different texts found similar to the row's text.
+    ``n_links`` counts the links found at the row's text; similar texts that
+    other links had already brought into its class may be missing from it.
     NULL text counts as empty; all texts without words are one class. A text of
     fewer words than a shingle is one shingle. Rows with a NULL id keep a NULL class and link nothing.
     Other columns are ignored.
 
     Copies are reduced to one representative before sketching. In each bucket
-    of texts with an equal sketch entry, members are compared with a few
-    leaders, not with each other; later passes choose new leaders in buckets
-    that still hold several classes.
+    of texts with an equal sketch entry, members are first compared with a few
+    leaders, which joins most classes; later passes choose new leaders in buckets
+    that still hold several classes. What is then left of different classes in a
+    bucket is compared pair by pair, so no pair that shares a bucket is missed.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     digests = materialize(rows.select("id", F.unhex(F.sha2("text", 256)).alias("digest")))
@@ -63,8 +70,8 @@ def near_duplicate_classes(
                 yield _sketch_rows(part, shingle_words, tables, picked)
 
     id_type = texts.schema["id"].dataType.simpleString()
-    entries = texts.mapInArrow(sketch, f"id {id_type}, keys array<bigint>").select("id", F.explode("keys").alias("key"))
-    entries = materialize(entries)
+    sketches = materialize(texts.mapInArrow(sketch, f"id {id_type}, keys array<bigint>, bins binary"))
+    entries = sketches.select("id", F.explode("keys").alias("key"))
     shared = entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     entries = materialize(entries.join(shared, "key", "left_semi"))
 
@@ -74,6 +81,10 @@ def near_duplicate_classes(
         found = materialize(_similar(pairs, texts, similarity, shingle_words))
         links = found if links is None else materialize(links.unionByName(found).distinct())
         known = materialize(connected_components(links))
+    found = materialize(_similar(_remaining_pairs(entries, known, sketches.select("id", "bins"), similarity), texts, similarity, shingle_words))
+    if not found.isEmpty():
+        links = materialize(links.unionByName(found).distinct())
+        known = materialize(connected_components(links))
     degrees = links.select(F.explode(F.array("a", "b")).alias("rep")).groupBy("rep").agg(F.count("*").alias("n_links"))
     classes = (
         reps.join(known.select(F.col("node").alias("rep"), "component"), "rep", "left").join(degrees, "rep", "left")
@@ -96,11 +107,7 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 def _leader_pairs(entries: DataFrame, known: DataFrame | None, turn: int) -> DataFrame:
     """Each bucket member with each of its bucket's leaders; after the first pass only across classes."""
-    if known is not None:
-        classes = known.select(F.col("node").alias("id"), "component")
-        entries = entries.join(classes, "id", "left").select("id", "key", F.coalesce("component", "id").alias("class"))
-    else:
-        entries = entries.withColumn("class", F.col("id"))
+    entries = _with_classes(entries, known) if known is not None else entries.withColumn("class", F.col("id"))
     order = F.xxhash64("id", "key", F.lit(turn))
     leader = F.struct("id", "class")
     # the first pass has compared all members with the smallest id
@@ -115,6 +122,43 @@ def _leader_pairs(entries: DataFrame, known: DataFrame | None, turn: int) -> Dat
     )
 
 
+def _with_classes(entries: DataFrame, known: DataFrame) -> DataFrame:
+    classes = known.select(F.col("node").alias("id"), "component")
+    return entries.join(classes, "id", "left").select("id", "key", F.coalesce("component", "id").alias("class"))
+
+
+def _remaining_pairs(entries: DataFrame, known: DataFrame, bins: DataFrame, similarity: float) -> DataFrame:
+    """All pairs of different classes that share a bucket, without those that share too few shingles for certain.
+
+    Large buckets are cut into blocks, and every two blocks are compared by a task of their own.
+    """
+    entries = materialize(_with_classes(entries, known))
+    open_buckets = entries.groupBy("key").agg(F.count("*").alias("n"), F.min("class").alias("c0"), F.max("class").alias("c1")).where("c0 <> c1")
+    blocks = F.ceil(F.col("n") / BLOCK)
+    members = entries.join(open_buckets.select("key", blocks.alias("blocks")), "key").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
+    members = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).join(bins, "id")
+    members = members.select("id", "class", "bins", "key", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    kind = entries.schema["id"].dataType.simpleString()
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        counts = np.frombuffer(b"".join(rows["bins"]), np.int32).reshape(len(rows), BINS)
+        sizes, classes, ids = counts.sum(axis=1), pd.factorize(rows["class"])[0], rows["id"].to_numpy()
+        within = rows["low"].iloc[0] == rows["high"].iloc[0]
+        second = np.arange(len(rows)) if within else np.flatnonzero(rows["block"] == rows["high"])
+        first = second if within else np.flatnonzero(rows["block"] == rows["low"])
+        found = []
+        for i in first:
+            rest = second[second > i] if within else second
+            rest = rest[classes[rest] != classes[i]]
+            # texts of this similarity share at least so many of their shingles
+            least = similarity / (1 + similarity) * (sizes[rest] + sizes[i]) - 1e-6
+            rest = rest[np.minimum(counts[rest], counts[i]).sum(axis=1) >= least]
+            found += [(max(ids[i], ids[j]), min(ids[i], ids[j])) for j in rest]
+        return pd.DataFrame(found, columns=["a", "b"])
+
+    return members.groupBy("key", "low", "high").applyInPandas(compare, f"a {kind}, b {kind}").distinct()
+
+
 def _similar(pairs: DataFrame, texts: DataFrame, similarity: float, shingle_words: int) -> DataFrame:
     """The pairs whose texts reach ``similarity`` when aligned."""
 
@@ -196,4 +240,6 @@ def _sketch_rows(part: pa.RecordBatch, shingle_words: int, tables: int, picked:
         keys[i] = (own[chosen] * weights[: chosen.shape[1]]).sum(axis=1, dtype=np.uint64)
     keys = mix(keys + np.arange(tables, dtype=np.uint64) * MIX).view(np.int64)
     lists = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, tables, dtype=np.int32), keys.ravel())
-    return pa.RecordBatch.from_arrays([part.column("id"), lists], ["id", "keys"])
+    owner = np.repeat(np.arange(part.num_rows), np.diff(ends, prepend=0))
+    bins = np.bincount(owner * BINS + (shingles % np.uint64(BINS)).astype(np.int64), minlength=part.num_rows * BINS).astype(np.int32).reshape(-1, BINS)
+    return pa.RecordBatch.from_arrays([part.column("id"), lists, pa.array([b.tobytes() for b in bins], pa.binary())], ["id", "keys", "bins"])

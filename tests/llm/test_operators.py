@@ -81,6 +81,16 @@ def test_near_copies_meet_and_others_stay_apart(spark):
     assert {r.doc_id: r.class_id for r in found} == {i: 4 * g for i, g in group.items()}
 
 
+def test_near_copies_meet_in_a_bucket_of_many_other_texts(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 30)
+    passage = words(1, 140)
+    texts = [" ".join(passage + words(100 + g, 40)) for g in range(40)]
+    rows = [(2 * g + copy, text + " end" * copy) for g, text in enumerate(texts) for copy in range(2)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = near_duplicates.near_duplicate_classes(docs, tables=1, picked=1).collect()
+    assert {r.doc_id: r.class_id for r in found} == {i: i - i % 2 for i, _ in rows}
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 130)] + [(7, 7), (200, 201), (201, 200)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
