@@ -19,8 +19,11 @@ from newsframe.session import materialize
 _POS_BITS = 33
 
 
-def global_row_number(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
-    """Add ``name`` = 1-based position of each row in ``order``, which must be a total order."""
+def global_row_number(df: DataFrame, order: list[Column], name: str = "rank", kind: str = "int") -> DataFrame:
+    """Add ``name`` = 1-based position of each row in ``order``, which must be a total order.
+
+    ``kind`` is its type; tables of over two billion rows need ``bigint``.
+    """
     ranked = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_mid", F.monotonically_increasing_id())
     ranked = ranked.withColumn("_part", F.shiftright("_mid", _POS_BITS)).withColumn(
         "_pos", F.col("_mid") - F.shiftleft(F.col("_part"), _POS_BITS)
@@ -34,6 +37,6 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "rank") ->
     # One row per partition of the ranked data, so the offsets table is bounded by the partition count.
     return (
         ranked.join(F.broadcast(offsets), "_part")
-        .withColumn(name, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_pos") + 1).cast("int"))
+        .withColumn(name, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_pos") + 1).cast(kind))
         .drop("_mid", "_part", "_pos", "_offset")
     )
