@@ -12,6 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsframe.llm.manifest import leaf_digest, merkle_manifest
 from newsframe.llm.mixing import mix_sources
 from newsframe.llm.near_duplicates import near_duplicate_classes
 from newsframe.llm.neighbours import nearest
@@ -19,7 +20,9 @@ from newsframe.llm.packing import pack_documents
 from newsframe.llm.quality import judge_quality
 from newsframe.llm.secrets import KINDS, scan_secrets
 from newsframe.llm.suffix_tree import score_texts
+from newsframe.llm.toxicity import fit_toxicity, score_toxicity
 from newsframe.llm.warc import read_archives, write_archives
+from newsframe.llm.whitening import whiten
 from newsframe.llm.wrappers import extract_articles
 from newsframe.session import run_dir
 
@@ -97,3 +100,28 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, by a model learned from the labels of four fifths of them."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = fit_toxicity(docs, table(spark, tables_dir, "labels").where(~held_out))
+    likely = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return score_toxicity(docs, model).select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", likely, "sentences")
+
+
+def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A proof for every document, tried on copies of which every seventh has a changed length."""
+    docs = table(spark, tables_dir, "documents")
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    seen = F.when(changed, leaf_digest("doc_id", "source", "lang", F.col("n_chars") + 1, "text"))
+    leaves = docs.select("doc_id", "lang", leaf_digest("doc_id", "source", "lang", "n_chars", "text").alias("leaf"), seen.alias("seen"))
+    manifest = merkle_manifest(leaves, seen_col="seen")
+    verified = (F.col("folded_root") == F.col("root")).alias("verified")
+    return manifest.select("doc_id", "leaf", "subroot", "root", F.col("proof_digest").alias("proof_sha256"), "folded_root", verified)
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All vectors along their four leading components."""
+    return whiten(table(spark, tables_dir, "embeddings").select("vec_id", "embedding"))
