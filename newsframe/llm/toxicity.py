@@ -23,9 +23,10 @@ from newsframe.session import materialize
 
 #: Labelled documents that the model is fitted on at most, chosen by a hash of their id.
 MOST_LABELLED = 100_000
-#: A word can speak for or against toxicity if it is in this many labelled documents, and their labels differ
-#: from the average by this many standard deviations. Common words of clean text don't pass by chance.
+#: A word may make a sentence offensive if it is in this many labelled documents, and these are toxic so many times as
+#: often as all are, and more often by so many standard deviations. Words that merely go with long texts don't pass.
 LEAST_DOCUMENTS = 5
+LEAST_RATIO = 2.0
 LEAST_DEVIATION = 5.0
 #: Words in the model at most, those of the largest deviation.
 MOST_WORDS = 20_000
@@ -106,7 +107,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
 
 
 def _telling_words(labelled: DataFrame) -> list[str]:
-    """Words whose documents are labelled toxic more or less often than others, beyond chance."""
+    """Words whose documents are labelled toxic clearly more often than others."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
@@ -132,9 +133,12 @@ def _telling_words(labelled: DataFrame) -> list[str]:
         return []
     share = all_docs.marked / all_docs.n
     spread = F.sqrt(F.col("n") * share * (1 - share) * F.greatest(F.lit(1.0), all_docs.n - F.col("n")) / all_docs.n)
-    deviation = F.abs(F.col("marked") - F.col("n") * share) / spread
-    found = counts.where("word <> ''").withColumn("d", deviation).where(F.col("d") >= LEAST_DEVIATION)
-    return [row.word for row in found.orderBy(F.desc("d"), "word").limit(MOST_WORDS).collect()]
+    deviation = (F.col("marked") - F.col("n") * share) / spread
+    found = counts.where("word <> ''").withColumn("d", deviation).where((F.col("d") >= LEAST_DEVIATION) & (F.col("marked") >= LEAST_RATIO * share * F.col("n")))
+    telling = sorted((row.n, row.marked, row.word) for row in found.orderBy(F.desc("d"), "word").limit(MOST_WORDS).collect())
+    # a beginning that stands in no other documents than the next longer one says no more than that
+    longer = telling[1:] + [(0, 0, "")]
+    return [word for (n, marked, word), after in zip(telling, longer) if not (word.endswith("*") and after[:2] == (n, marked) and after[2].startswith(word[:-1]))]
 
 
 def _keys(forms: pa.Array) -> Iterator[pa.Array]:

@@ -3,7 +3,7 @@
 The store is a set of numeric cells (table_name, row_key, column_name, value).
 A publish merges new writes over the current cells (last write wins per key
 and column), keeps every key and cell it does not write, and saves the merged
-cells as a new numbered snapshot folder; the plan never overwrites the
+cells as a new snapshot (see ``sinks.store``); the plan never overwrites the
 snapshot it is reading. Publishing the same lines twice gives the same cells.
 """
 
@@ -13,7 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsframe.functions.text import utf16_sort_key
+from newsframe.operators import authors as A
 from newsframe.operators import keyed as K
+from newsframe.operators import summaries as S
+from newsframe.operators import tallies as T
+from newsframe.session import materialize
+from newsframe.sinks import store
 from newsframe.sources import results as R
 
 ORDER_FIELDS = ("load_no", "file_name", "line_no")
@@ -66,68 +71,24 @@ def merge_result_sets(result_lines: DataFrame, stored: DataFrame, sets=tuple(WRI
     return K.merge_cells(stored, writes)
 
 
-def next_snapshot_path(spark: SparkSession, store_root: str) -> str:
-    """Path of the next numbered snapshot folder under ``store_root`` (listing only folder names)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(store_root)
-    fs = root.getFileSystem(conf)
-    numbers = [0]
-    if fs.exists(root):
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("snapshot-") and name[9:].isdigit():
-                numbers.append(int(name[9:]))
-    return f"{store_root.rstrip('/')}/snapshot-{max(numbers) + 1:06d}"
-
-
 def latest_snapshot_path(spark: SparkSession, store_root: str) -> str | None:
-    """The highest numbered snapshot that finished writing (has ``_SUCCESS``), or None."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(store_root)
-    fs = root.getFileSystem(conf)
-    best = None
-    if fs.exists(root):
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("snapshot-") and name[9:].isdigit():
-                if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                    if best is None or int(name[9:]) > int(best[9:]):
-                        best = name
-    return None if best is None else f"{store_root.rstrip('/')}/{best}"
-
-
-def write_snapshot(spark: SparkSession, cells: DataFrame, store_root: str, audit: DataFrame | None = None) -> DataFrame:
-    """Save merged cells as the next snapshot and return them as read back from it.
-
-    When ``audit`` is given (line outcomes of the load), it is saved beside the
-    snapshot as ``<snapshot>-audit`` before the cells, so a finished snapshot
-    always has its audit.
-    """
-    path = next_snapshot_path(spark, store_root)
-    if audit is not None:
-        audit.write.mode("overwrite").parquet(f"{path}-audit")
-    cells.select(*K.CELL_KEY, F.col("value").cast("double").alias("value")).write.mode("error").parquet(path)
-    return spark.read.parquet(path)
-
-
-def current_cells(spark: SparkSession, store_root: str, store_cells: DataFrame | None = None) -> DataFrame:
-    """Current numeric cells: the latest snapshot if one exists, else the versioned ``store_cells``."""
-    path = latest_snapshot_path(spark, store_root)
-    if path is not None:
-        return spark.read.parquet(path)
-    if store_cells is None:
-        raise ValueError(f"no snapshot under {store_root} and no stored cells given")
-    return K.stored_numbers(store_cells)
+    """The latest snapshot that finished writing, or None."""
+    snapshot = store.latest_snapshot(store.commits(spark, store_root))
+    return snapshot and snapshot.path
 
 
 def run_publish(spark: SparkSession, result_lines: DataFrame, store_cells: DataFrame, store_root: str,
                 sets=tuple(WRITERS)) -> DataFrame:
-    """Merge accepted result lines into the store and write a new snapshot; returns the merged cells."""
-    stored = current_cells(spark, store_root, store_cells)
+    """Merge accepted result lines into the store and write a new snapshot; returns the merged cells.
+
+    The outcomes of all lines are saved beside it as ``<snapshot>-audit`` first, so a
+    finished snapshot always has its audit.
+    """
+    path = store.next_snapshot_path(spark, store_root)
+    stored = store.current_cells(spark, store_root, store_cells)
     audit = R.publish_load_audit(result_lines).where(F.col("result_set").isin(*sets))
-    return write_snapshot(spark, merge_result_sets(result_lines, stored, sets), store_root, audit)
+    audit.write.mode("overwrite").parquet(f"{path}-audit")
+    return store.write_snapshot(merge_result_sets(result_lines, stored, sets), path)
 
 
 def feed_writes(articles: DataFrame) -> DataFrame:
@@ -138,18 +99,20 @@ def feed_writes(articles: DataFrame) -> DataFrame:
     byline in UTF-16 order, the later row of the hot-category order, the later
     year in ascending order.
     """
-    from newsframe.operators import authors as A
-    from newsframe.operators import summaries as S
+    return tally_writes(T.tally(articles))
+
 
+def tally_writes(tallies: DataFrame) -> DataFrame:
+    """The cell writes of ``feed_writes`` from the sums that ``tally`` gives."""
     order = [F.lit(0).alias("load_no"), F.lit("").alias("file_name"), F.lit(0).cast("bigint").alias("line_no")]
 
-    scores = A.influence_from_stats(A.author_stats(articles)).withColumn("_key", K.trimmed_key("author"))
+    scores = A.influence_from_stats(T.author_stats(tallies)).withColumn("_key", K.trimmed_key("author"))
     scores = scores.where(F.col("_key") != "").groupBy("_key").agg(
         F.min_by("influence_score", utf16_sort_key("author")).alias("influence_score")
     )
     authors = K.cell_writes(scores, K.AUTHOR_TABLE, F.col("_key"), {K.INFLUENCE: F.col("influence_score")}, order)
 
-    hot = S.add_hot_score(S.category_stats(articles)).withColumn("_key", K.trimmed_key("category"))
+    hot = S.add_hot_score(T.category_stats(tallies)).withColumn("_key", K.trimmed_key("category"))
     position = F.struct(F.col("hot_score").isNull(), -F.col("hot_score"), F.col("category"))
     hot = hot.where(F.col("_key") != "").groupBy("_key").agg(
         F.max_by(F.struct("article_count", "avg_headline_len", "hot_score"), position).alias("_s")
@@ -160,13 +123,13 @@ def feed_writes(articles: DataFrame) -> DataFrame:
         order,
     )
 
-    years = S.yearly_counts(articles).withColumn("_key", K.trimmed_key("year"))
+    years = T.yearly_counts(tallies).withColumn("_key", K.trimmed_key("year"))
     years = years.where(F.col("_key").isNotNull() & (F.col("_key") != "")).groupBy("_key").agg(
         F.max_by("news_count", "year").alias("news_count")
     )
     yearly = K.cell_writes(years, K.YEARLY_TABLE, F.col("_key"), {K.NEWS_COUNT: F.col("news_count")}, order)
 
-    avg = S.avg_headline_len(articles).where("avg_headline_len is not null")
+    avg = T.avg_headline_len(tallies).where("avg_headline_len is not null")
     total = K.cell_writes(avg, K.YEARLY_TABLE, F.lit(K.TOTAL_KEY), {K.YEAR_AVG_LEN: F.col("avg_headline_len")}, order)
     return authors.unionByName(categories).unionByName(yearly).unionByName(total)
 
@@ -189,5 +152,12 @@ def reconcile(articles: DataFrame, store_cells: DataFrame) -> DataFrame:
 
 def run_rebuild(spark: SparkSession, articles: DataFrame, store_cells: DataFrame, store_root: str) -> DataFrame:
     """Compute the four result sets from cleaned articles and merge them straight into the store."""
-    stored = current_cells(spark, store_root, store_cells)
-    return write_snapshot(spark, K.merge_cells(stored, feed_writes(articles)), store_root)
+    path = store.next_snapshot_path(spark, store_root)
+    stored = store.current_cells(spark, store_root, store_cells)
+    return store.write_snapshot(K.merge_cells(stored, tally_writes(materialize(T.tally(articles)))), path)
+
+
+def compact_store(spark: SparkSession, store_root: str, store_cells: DataFrame | None = None) -> DataFrame:
+    """Write the store with its streamed changes as a new snapshot, so that readers needn't merge them."""
+    path = store.next_snapshot_path(spark, store_root)
+    return store.write_snapshot(store.current_cells(spark, store_root, store_cells), path)

@@ -388,23 +388,23 @@ def _requests(spark, tables_dir):
 
 
 def lookup_authors(spark, tables_dir):
-    return L.lookup_authors(_requests(spark, tables_dir), K.latest_store_cells(_store(spark, tables_dir)))
+    return L.lookup_authors(_requests(spark, tables_dir), _store(spark, tables_dir))
 
 
 def lookup_categories(spark, tables_dir):
-    return L.lookup_categories(_requests(spark, tables_dir), K.latest_store_cells(_store(spark, tables_dir)))
+    return L.lookup_categories(_requests(spark, tables_dir), _store(spark, tables_dir))
 
 
 def lookup_years(spark, tables_dir):
-    return L.lookup_years(_requests(spark, tables_dir), K.latest_store_cells(_store(spark, tables_dir)))
+    return L.lookup_years(_requests(spark, tables_dir), _store(spark, tables_dir))
 
 
 def lookup_avg_headline_len(spark, tables_dir):
-    return L.lookup_avg_headline_len(_requests(spark, tables_dir), K.latest_store_cells(_store(spark, tables_dir)))
+    return L.lookup_avg_headline_len(_requests(spark, tables_dir), _store(spark, tables_dir))
 
 
 def news_lookup_report(spark, tables_dir):
-    report = L.report_lines(_requests(spark, tables_dir), K.latest_store_cells(_store(spark, tables_dir)))
+    report = L.report_lines(_requests(spark, tables_dir), _store(spark, tables_dir))
     path = run_dir(spark, "lookup_report")
     write_parquet(report, path)
     back = spark.read.parquet(path)
