@@ -72,6 +72,11 @@ def top_authors(articles: DataFrame, k: int = 10) -> DataFrame:
         .groupBy(F.col("authors").alias("author"))
         .agg(F.count(F.lit(1)).alias("article_count"))
     )
+    return rank_by_articles(counts, k)
+
+
+def rank_by_articles(counts: DataFrame, k: int = 10) -> DataFrame:
+    """The first ``k`` of a table of articles per byline."""
     top = counts.orderBy(F.col("article_count").desc(), F.col("author").asc()).limit(k)
     order = Window.orderBy(F.col("article_count").desc(), F.col("author").asc())
     return top.select(F.row_number().over(order).cast("int").alias("rank"), "author", "article_count")

@@ -6,13 +6,14 @@ returns a small DataFrame describing what it wrote. Failures raise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from newsframe.operators import authors as A
 from newsframe.operators import summaries as S
+from newsframe.operators import tallies as T
 from newsframe.operators import tfidf as TF
-from newsframe.operators.cleaning import ARTICLE_COLUMNS, clean_parsed, with_outcome
+from newsframe.operators.cleaning import ARTICLE_COLUMNS, with_outcome
 from newsframe.session import materialize
 from newsframe.sinks.writers import (
     author_score_line,
@@ -28,29 +29,24 @@ from newsframe.sources.text_files import number_lines, split_lines
 def run_ingest(spark: SparkSession, feed: DataFrame, out_dir: str) -> DataFrame:
     """Parse and clean the feed once, writing three outputs under ``out_dir``:
 
-    - ``articles``: the cleaned article table (Parquet)
+    - ``lines``: every line's fields, partitioned by ``outcome``; the partition ``ok`` is the cleaned article table
     - ``raw_category_counts``: records per category text before cleaning (``key<TAB>count`` text)
     - ``skipped_lines``: lines per non-ok outcome (Parquet)
 
-    The parsed feed is written once as Parquet under ``out_dir/_parsed`` so the
-    three outputs do not parse the JSON three times. A rerun replaces all outputs.
-    Returns the cleaned article table as written.
+    The last two are counted from the table, reading one column and none. A rerun
+    replaces all outputs. Returns the cleaned article table as written.
     """
-    parsed_path = f"{out_dir}/_parsed"
-    write_parquet(with_outcome(feed.select("line_id", "value")).drop("value"), parsed_path)
-    parsed = spark.read.parquet(parsed_path)
-
-    articles_path = f"{out_dir}/articles"
-    write_parquet(clean_parsed(parsed.where(F.col("outcome") == OUTCOME_OK)).select(*ARTICLE_COLUMNS), articles_path)
-
-    counts = S.raw_category_counts(parsed.where("json_ok"))
+    path = f"{out_dir}/lines"
+    with_outcome(feed.select("line_id", "value")).drop("value").write.mode("overwrite").partitionBy("outcome").parquet(path)
+    lines = spark.read.parquet(path)
+    counts = S.raw_category_counts(lines.where("json_ok"))
     write_lines(counts.orderBy(F.col("category").asc_nulls_first()).select(key_value_line("category", "article_count").alias("line")),
                 f"{out_dir}/raw_category_counts")
     write_parquet(
-        parsed.where(F.col("outcome") != OUTCOME_OK).groupBy("outcome").agg(F.count(F.lit(1)).alias("line_count")),
+        lines.where(F.col("outcome") != OUTCOME_OK).groupBy("outcome").agg(F.count(F.lit(1)).alias("line_count")),
         f"{out_dir}/skipped_lines",
     )
-    return spark.read.parquet(articles_path)
+    return lines.where(F.col("outcome") == OUTCOME_OK).select(*ARTICLE_COLUMNS)
 
 
 def ingest_text_files(spark: SparkSession, folder: str, out_dir: str, name_col: str | None = None) -> DataFrame:
@@ -121,28 +117,23 @@ def write_tfidf(vectors: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def run_analyses(spark: SparkSession, articles: DataFrame, out_dir: str, mode: str = "overwrite") -> DataFrame:
-    """Write the three analyses and four summaries under ``out_dir``; one row per output with its row count."""
-    paths = {name: f"{out_dir}/{name}" for name in ANALYSIS_OUTPUTS}
-    write_lines(export_author_scores(articles), paths["author_influence"], mode=mode)
-    write_lines(export_hot_categories(articles), paths["hot_categories"], mode=mode)
-    write_tfidf(export_tfidf(articles), paths["headline_tfidf"], mode)
-    write_lines(
-        S.category_counts(articles).orderBy(F.col("category").asc_nulls_first())
-        .select(key_value_line("category", "article_count").alias("line")),
-        paths["category_counts"], mode=mode,
-    )
-    write_lines(export_yearly_counts(articles), paths["yearly_counts"], mode=mode)
-    write_lines(
-        A.top_authors(articles).orderBy("rank").select(key_value_line("author", "article_count").alias("line")),
-        paths["top_authors"], mode=mode,
-    )
-    write_lines(
-        S.avg_headline_len(articles).select(F.col("avg_headline_len").cast("string").alias("line")),
-        paths["avg_headline_len"], mode=mode,
-    )
-    counts = None
-    for name in ANALYSIS_OUTPUTS:
-        reader = spark.read.parquet if name == "headline_tfidf" else spark.read.text
-        c = reader(paths[name]).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("output"), "row_count")
-        counts = c if counts is None else counts.unionByName(c)
-    return counts
+    """Write the three analyses and four summaries under ``out_dir``; one row per output with its row count.
+
+    All but the headline features come from one table of sums, and rows are counted while
+    they are written, so no output is read again.
+    """
+    tallies = materialize(T.tally(articles))
+    lines = {
+        "author_influence": A.order_by_author_desc(A.influence_from_stats(T.author_stats(tallies))).select(author_score_line().alias("line")),
+        "hot_categories": S.order_hot(S.add_hot_score(T.category_stats(tallies))).select(category_stats_line().alias("line")),
+        "category_counts": T.category_stats(tallies).orderBy(F.col("category").asc_nulls_first()).select(key_value_line("category", "article_count").alias("line")),
+        "yearly_counts": T.yearly_counts(tallies).orderBy(F.col("year").asc_nulls_first()).select(key_value_line("year", "news_count").alias("line")),
+        "top_authors": A.rank_by_articles(T.author_articles(tallies)).orderBy("rank").select(key_value_line("author", "article_count").alias("line")),
+        "avg_headline_len": T.avg_headline_len(tallies).select(F.col("avg_headline_len").cast("string").alias("line")),
+    }
+    counts = {name: Observation(name) for name in ANALYSIS_OUTPUTS}
+    counted = lambda df, name: df.observe(counts[name], F.count(F.lit(1)).alias("row_count"))
+    for name, df in lines.items():
+        write_lines(counted(df, name), f"{out_dir}/{name}", mode=mode)
+    write_tfidf(counted(export_tfidf(articles), "headline_tfidf"), f"{out_dir}/headline_tfidf", mode)
+    return spark.createDataFrame([(name, counts[name].get["row_count"]) for name in ANALYSIS_OUTPUTS], "output string, row_count bigint")

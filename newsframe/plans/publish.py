@@ -21,54 +21,22 @@ from newsframe.session import materialize
 from newsframe.sinks import store
 from newsframe.sources import results as R
 
-ORDER_FIELDS = ("load_no", "file_name", "line_no")
-
-
-def _order(*cols):
-    return [F.col(c) for c in cols]
-
-
-def author_writes(result_lines: DataFrame) -> DataFrame:
-    ok = R.parse_author_score_lines(result_lines).where(F.col("reject_reason").isNull())
-    return K.cell_writes(ok, K.AUTHOR_TABLE, F.col("author"), {K.INFLUENCE: F.col("influence_score")}, _order(*ORDER_FIELDS))
-
-
-def category_writes(result_lines: DataFrame) -> DataFrame:
-    ok = R.parse_category_stat_lines(result_lines).where(F.col("reject_reason").isNull())
-    return K.cell_writes(
-        ok, K.CATEGORY_TABLE, F.col("category"),
-        {K.ARTICLE_COUNT: F.col("article_count"), K.AVG_LEN: F.col("avg_headline_len"), K.HOT_SCORE: F.col("hot_score")},
-        _order(*ORDER_FIELDS),
-    )
-
-
-def yearly_writes(result_lines: DataFrame) -> DataFrame:
-    ok = R.parse_yearly_count_lines(result_lines).where(F.col("reject_reason").isNull())
-    return K.cell_writes(ok, K.YEARLY_TABLE, F.col("year"), {K.NEWS_COUNT: F.col("news_count")}, _order(*ORDER_FIELDS))
-
-
-def avg_len_writes(result_lines: DataFrame) -> DataFrame:
-    scalar = R.load_headline_avglen_scalar(result_lines).where(F.col("avg_headline_len").isNotNull())
-    # One write per load, so the load number alone orders them.
-    order = [F.col("load_no"), F.col("file_name"), F.lit(0).cast("bigint").alias("line_no")]
-    return K.cell_writes(scalar, K.YEARLY_TABLE, F.lit(K.TOTAL_KEY), {K.YEAR_AVG_LEN: F.col("avg_headline_len")}, order)
-
-
+#: Table and cells that the values of each result set are written to.
 WRITERS = {
-    "author_influence": author_writes,
-    "hot_categories": category_writes,
-    "yearly_count": yearly_writes,
-    "headline_avglen": avg_len_writes,
+    R.AUTHOR_INFLUENCE: (K.AUTHOR_TABLE, [K.INFLUENCE]),
+    R.HOT_CATEGORIES: (K.CATEGORY_TABLE, [K.ARTICLE_COUNT, K.AVG_LEN, K.HOT_SCORE]),
+    R.YEARLY_COUNT: (K.YEARLY_TABLE, [K.NEWS_COUNT]),
+    R.HEADLINE_AVGLEN: (K.YEARLY_TABLE, [K.YEAR_AVG_LEN]),
 }
 
 
-def merge_result_sets(result_lines: DataFrame, stored: DataFrame, sets=tuple(WRITERS)) -> DataFrame:
-    """Stored numeric cells merged with the accepted writes of the chosen result sets."""
-    writes = None
-    for name in sets:
-        w = WRITERS[name](result_lines)
-        writes = w if writes is None else writes.unionByName(w)
-    return K.merge_cells(stored, writes)
+def line_writes(parsed: DataFrame) -> DataFrame:
+    """Cell writes of the accepted result lines, in the order of loads, files and lines."""
+    by_set = lambda i: F.create_map(*[x for name, target in WRITERS.items() for x in (F.lit(name), F.lit(target[i]))])[F.col("result_set")]
+    cells = F.arrays_zip(by_set(1).alias("column_name"), F.col("values").alias("value"))
+    order = F.struct(F.lit(1).alias("phase"), "load_no", "file_name", "line_no")
+    rows = parsed.where(F.col("outcome") == R.ACCEPTED).select(by_set(0).alias("table_name"), F.col("key").alias("row_key"), F.explode(cells).alias("_c"), order.alias("_order"))
+    return rows.select("table_name", "row_key", F.col("_c")["column_name"].alias("column_name"), F.col("_c")["value"].alias("value"), "_order")
 
 
 def latest_snapshot_path(spark: SparkSession, store_root: str) -> str | None:
@@ -86,9 +54,10 @@ def run_publish(spark: SparkSession, result_lines: DataFrame, store_cells: DataF
     """
     path = store.next_snapshot_path(spark, store_root)
     stored = store.current_cells(spark, store_root, store_cells)
-    audit = R.publish_load_audit(result_lines).where(F.col("result_set").isin(*sets))
-    audit.write.mode("overwrite").parquet(f"{path}-audit")
-    return store.write_snapshot(merge_result_sets(result_lines, stored, sets), path)
+    parsed = materialize(R.parse_result_lines(result_lines.where(F.col("result_set").isin(*sets))))
+    settled = R.settle_scalars(parsed)
+    R.count_outcomes(settled).write.mode("overwrite").parquet(f"{path}-audit")
+    return store.write_snapshot(K.merge_cells(stored, line_writes(settled)), path)
 
 
 def feed_writes(articles: DataFrame) -> DataFrame:

@@ -214,9 +214,10 @@ def legacy_tsv_hot_categories(spark, tables_dir):
 def export_cleaned_tsv(spark, tables_dir):
     out = articles(spark, tables_dir).select("line_id", tsv_article_line(sanitize=True).alias("line"))
     path = run_dir(spark, "cleaned_tsv")
-    write_lines(out, path)
-    write_parquet(out, f"{path}/_keyed")
-    return spark.read.parquet(f"{path}/_keyed")
+    write_parquet(out, f"{path}/keyed")
+    keyed = spark.read.parquet(f"{path}/keyed")
+    write_lines(keyed, f"{path}/text")
+    return keyed
 
 
 def export_yearly_counts_text(spark, tables_dir):

@@ -148,29 +148,41 @@ def load_headline_avglen_scalar(result_lines: DataFrame) -> DataFrame:
     )
 
 
+def parse_result_lines(result_lines: DataFrame) -> DataFrame:
+    """Every line of all result sets, parsed once: its ``outcome``, row ``key`` and numeric ``values``.
+
+    A line of ``headline_avglen`` is the value of its load if it is the first one in the
+    least-named file, see :func:`settle_scalars`.
+    """
+    line, kind = F.col("line"), F.col("result_set")
+    author, category, year = author_score_fields(line), category_stat_fields(line), yearly_count_fields(line)
+    scalar = parse_decimal(line)
+    doubles = lambda *values: F.array(*[v.cast("double") for v in values])
+    parsed = {
+        AUTHOR_INFLUENCE: (author["reject_reason"], author["author"], doubles(author["influence_score"])),
+        HOT_CATEGORIES: (category["reject_reason"], category["category"], doubles(category["article_count"], category["avg_headline_len"], category["hot_score"])),
+        YEARLY_COUNT: (year["reject_reason"], year["year"], doubles(year["news_count"])),
+        HEADLINE_AVGLEN: (F.when(scalar.isNull(), F.lit(BAD_NUMBER)), F.lit("total"), doubles(scalar)),
+    }
+    chosen = F.coalesce(*[
+        F.when(kind == name, F.struct(F.coalesce(reason, F.lit(ACCEPTED)).alias("outcome"), key.alias("key"), values.alias("values"))) for name, (reason, key, values) in parsed.items()])
+    rows = with_trimmed_line(result_lines).withColumn("_parsed", F.when(line != "", chosen))
+    outcome = F.when(line == "", F.lit(BLANK)).otherwise(F.coalesce("_parsed.outcome", F.lit(IGNORED)))
+    return rows.select("line_id", "result_set", "load_no", "file_name", "line_no", outcome.alias("outcome"), "_parsed.key", "_parsed.values")
+
+
+def settle_scalars(parsed: DataFrame) -> DataFrame:
+    """Mark all lines of ``headline_avglen`` but the one that counts for its load as ignored."""
+    scalars = parsed.where((F.col("result_set") == HEADLINE_AVGLEN) & (F.col("outcome") != BLANK))
+    used = scalars.groupBy("load_no").agg(F.min_by("line_id", F.struct("file_name", "line_no")).alias("line_id")).select("line_id", F.lit(True).alias("_used"))
+    other = (F.col("result_set") == HEADLINE_AVGLEN) & (F.col("outcome") != BLANK) & F.col("_used").isNull()
+    return parsed.join(used, "line_id", "left").withColumn("outcome", F.when(other, IGNORED).otherwise(F.col("outcome"))).drop("_used")
+
+
+def count_outcomes(parsed: DataFrame) -> DataFrame:
+    return parsed.groupBy("result_set", "load_no", "file_name", "outcome").agg(F.count(F.lit(1)).alias("line_count"))
+
+
 def publish_load_audit(result_lines: DataFrame) -> DataFrame:
     """Per result file and outcome, the number of lines; per file the counts sum to its lines."""
-    trimmed = with_trimmed_line(result_lines)
-    line = F.col("line")
-    author_reason = author_score_fields(line)["reject_reason"]
-    category_reason = category_stat_fields(line)["reject_reason"]
-    year_reason = yearly_count_fields(line)["reject_reason"]
-    scalar = load_headline_avglen_scalar(result_lines).select(
-        F.col("line_id").alias("_used_line_id"), F.col("reject_reason").alias("_scalar_reason")
-    )
-    rs = F.col("result_set")
-    with_scalar = trimmed.join(scalar, trimmed["line_id"] == scalar["_used_line_id"], "left")
-    outcome = (
-        F.when(line == "", F.lit(BLANK))
-        .when(rs == AUTHOR_INFLUENCE, F.coalesce(author_reason, F.lit(ACCEPTED)))
-        .when(rs == HOT_CATEGORIES, F.coalesce(category_reason, F.lit(ACCEPTED)))
-        .when(rs == YEARLY_COUNT, F.coalesce(year_reason, F.lit(ACCEPTED)))
-        .when(rs == HEADLINE_AVGLEN, F.when(F.col("_used_line_id").isNull(), F.lit(IGNORED)).otherwise(
-            F.coalesce(F.col("_scalar_reason"), F.lit(ACCEPTED))
-        ))
-        .otherwise(F.lit(IGNORED))
-    )
-    return (
-        with_scalar.groupBy("result_set", "load_no", "file_name", outcome.alias("outcome"))
-        .agg(F.count(F.lit(1)).alias("line_count"))
-    )
+    return count_outcomes(settle_scalars(parse_result_lines(result_lines)))
