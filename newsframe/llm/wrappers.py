@@ -24,7 +24,7 @@ from newsframe.session import materialize
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe|select|button)\b.*?(?:</\1\s*>|\Z)"""
     r"""|<(/?)([a-z][a-z0-9:-]*+)((?:[^>"']|"[^"]*+"|'[^']*+')*+)>|<(/?)([a-z][a-z0-9:-]*+)([^>]*+)>|<[!?][^>]*+>""", re.I | re.S)
-ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
 
 #: Elements inside a line of text; all others divide blocks.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -53,15 +53,15 @@ DEEPEST = 60
 
 
 def parse(page: str) -> dict:
-    """The page's tree. A node has a ``label``, ``nodes`` and, if it is a text, ``text``."""
-    root = {"label": "page", "nodes": []}
+    """The page's tree. A node has a ``label``, the ``words`` of its names, ``nodes`` and, if it is a text, ``text``."""
+    root = {"label": "page", "words": [], "nodes": []}
     stack, run = [root], []
 
     def end_run() -> None:
         text = " ".join(html.unescape("".join(run)).split())
         run.clear()
         if text:
-            stack[-1]["nodes"].append({"label": "#", "text": text, "nodes": []})
+            stack[-1]["nodes"].append({"label": "#", "words": [], "text": text, "nodes": []})
 
     at = 0
     for m in MARKUP.finditer(page):
@@ -81,7 +81,10 @@ def parse(page: str) -> dict:
                 stack.pop()
             elif name not in SELF_ENDING and stack[-1].get("name") == "p":
                 stack.pop()
-            node = {"name": name, "label": _label(name, m[4] or m[7] or ""), "nodes": []}
+            label, words = _label(name, m[4] or m[7] or "")
+            if len(stack) > DEEPEST and stack[-1]["label"].endswith("!"):
+                label = f"{name}!"  # it will not hang on the element that it is in
+            node = {"name": name, "label": label, "words": words, "nodes": []}
             stack[min(len(stack), DEEPEST) - 1]["nodes"].append(node)
             stack.append(node)
     run.append(page[at:])
@@ -89,34 +92,43 @@ def parse(page: str) -> dict:
     return root
 
 
-def _label(name: str, attributes: str) -> str:
-    """Element name with the words of its class, id and role; ``!`` marks what isn't article text."""
+def _label(name: str, attributes: str) -> tuple[str, list[str]]:
+    """Element name, and the words of its class, id and role.
+
+    Behind the name, ``!`` marks what isn't article text and ``~`` a header, which is if it stands in the article.
+    """
     words: list[str] = []
-    other = name in NOT_CONTENT
-    if attributes:
-        for key, value in ATTRIBUTE.findall(attributes):
-            other |= key.lower() == "hidden" and name not in ("html", "body")
-            for given in value.strip("\"'").split():
-                parts = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", given).lower())
-                words += parts
-                other |= name not in FRAME and not NOT_CONTENT_WORDS.isdisjoint(parts) and (NOT_CONTENT_WORDS | JOINED_WORDS).issuperset(parts)
-    return ".".join([name, *dict.fromkeys(words)]) + "!" * other
+    other = name in NOT_CONTENT and name != "header"
+    for key, value in ATTRIBUTE.findall(attributes):
+        key = key.lower()
+        other |= key == "hidden" and name not in ("html", "body")
+        for given in value.strip("\"'").split() if key in ("class", "id", "role") else ():
+            parts = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", given).lower())
+            words += parts
+            other |= name not in FRAME and not NOT_CONTENT_WORDS.isdisjoint(parts) and (NOT_CONTENT_WORDS | JOINED_WORDS).issuperset(parts)
+    return name + ("!" if other else "~" * (name == "header")), sorted(set(words))
+
+
+def _same(a: dict, b: dict) -> bool:
+    """Whether two elements can be one: a page's frame by its name, others if they share a word of their names or have none."""
+    return a["label"] == b["label"] and (a["label"] in FRAME or a["words"] == b["words"] or any(w in b["words"] for w in a["words"]))
 
 
 def generalize(node: dict) -> dict:
     """A page's tree as a wrapper of its own: equal neighbours become repeated groups."""
     if "text" in node:
-        return {"label": "#", "text": node["text"][:200], "size": len(node["text"]), "pages": 1, "nodes": []}
-    return {"label": node["label"], "pages": 1, "nodes": _fold([generalize(x) for x in node["nodes"]])}
+        return {"label": "#", "words": [], "text": node["text"][:200], "size": len(node["text"]), "pages": 1, "nodes": []}
+    return {"label": node["label"], "words": node["words"], "pages": 1, "nodes": _fold([generalize(x) for x in node["nodes"]])}
 
 
 def _fold(nodes: list[dict]) -> list[dict]:
     """Turn runs of one to three nodes that repeat into one repeated copy of each."""
     out: list[dict] = []
+    kinds = lambda nodes: [(x["label"], x["words"]) for x in nodes]
     for node in nodes:
         out.append(node)
         for n in range(1, LONGEST_GROUP + 1):
-            if len(out) >= 2 * n and [x["label"] for x in out[-n:]] == [x["label"] for x in out[-2 * n : -n]]:
+            if len(out) >= 2 * n and kinds(out[-n:]) == kinds(out[-2 * n : -n]):
                 again = out[-n:]
                 del out[-n:]
                 out[-n:] = [_join(a, b, repeated=True) for a, b in zip(out[-n:], again, strict=True)]
@@ -126,7 +138,7 @@ def _fold(nodes: list[dict]) -> list[dict]:
 
 def _join(a: dict, b: dict, repeated: bool = False) -> dict:
     """One node for two of the same label, on one page (``repeated``) or on different ones."""
-    node = {"label": a["label"], "pages": max(a["pages"], b["pages"]) if repeated else a["pages"] + b["pages"], "nodes": merge(a["nodes"], b["nodes"], repeated)}
+    node = {"label": a["label"], "words": [w for w in a["words"] if w in b["words"]], "pages": max(a["pages"], b["pages"]) if repeated else a["pages"] + b["pages"], "nodes": merge(a["nodes"], b["nodes"], repeated)}
     if repeated or a.get("repeated") or b.get("repeated"):
         node["repeated"] = True
     if a.get("optional") or b.get("optional"):
@@ -137,24 +149,41 @@ def _join(a: dict, b: dict, repeated: bool = False) -> dict:
 
 
 def merge(a: list[dict], b: list[dict], repeated: bool = False) -> list[dict]:
-    """Align two sequences of nodes; those without a partner become optional."""
-    if [x["label"] for x in a] == [x["label"] for x in b]:
+    """Align two sequences of nodes; those without a partner become optional.
+
+    Of their names' words the joined nodes keep those that all pages have. Single nodes that stand between the
+    same neighbours are one even if their names differ wholly, as where a class is a category.
+    """
+    if len(a) == len(b) and all(map(_same, a, b)):
         return [_join(x, y, repeated) for x, y in zip(a, b, strict=True)]
     common = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
     for i in range(len(a) - 1, -1, -1):
         for j in range(len(b) - 1, -1, -1):
-            common[i][j] = 1 + common[i + 1][j + 1] if a[i]["label"] == b[j]["label"] else max(common[i + 1][j], common[i][j + 1])
+            common[i][j] = 1 + common[i + 1][j + 1] if _same(a[i], b[j]) else max(common[i + 1][j], common[i][j + 1])
     out, i, j = [], 0, 0
+    only_a: list[dict] = []
+    only_b: list[dict] = []
+
+    def settle() -> None:
+        if len(only_a) == len(only_b) == 1 and only_a[0]["label"] == only_b[0]["label"]:
+            out.append(_join(only_a[0], only_b[0], repeated))
+        else:
+            out.extend(x | {"optional": True} for x in only_a + only_b)
+        only_a.clear()
+        only_b.clear()
+
     while i < len(a) or j < len(b):
-        if i < len(a) and j < len(b) and a[i]["label"] == b[j]["label"]:
+        if i < len(a) and j < len(b) and _same(a[i], b[j]):
+            settle()
             out.append(_join(a[i], b[j], repeated))
             i, j = i + 1, j + 1
         elif j == len(b) or i < len(a) and common[i + 1][j] >= common[i][j + 1]:
-            out.append(a[i] | {"optional": True})
+            only_a.append(a[i])
             i += 1
         else:
-            out.append(b[j] | {"optional": True})
+            only_b.append(b[j])
             j += 1
+    settle()
     return _fold(out)
 
 
@@ -162,32 +191,35 @@ def expression(nodes: list[dict]) -> str:
     """The wrapper as a readable regular expression; ``#`` is a slot for text."""
     parts = []
     for x in nodes:
-        inner = json.dumps(x["text"], ensure_ascii=False) if x.get("text") else "#" if x["label"] == "#" else f"<{x['label']}>{expression(x['nodes'])}</>"
+        inner = json.dumps(x["text"], ensure_ascii=False) if x.get("text") else "#" if x["label"] == "#" else f"<{'.'.join([x['label'], *x['words']])}>{expression(x['nodes'])}</>"
         mark = {(True, True): "*", (True, False): "+", (False, True): "?"}.get((bool(x.get("repeated")), bool(x.get("optional"))), "")
         parts.append(f"({inner}){mark}" if mark else inner)
     return "".join(parts)
 
 
 def main_element(wrapper: dict) -> tuple[str, list[str]]:
-    """Label of the element that holds the article, and the texts in it that every page repeats."""
+    """Way to the element that holds the article, and the texts in it that every page repeats."""
     article: list[dict] = []
 
-    def size(node: dict) -> int:
+    def size(node: dict, way: tuple = ()) -> int:
         """Text in slots, without what isn't content."""
-        if node["label"].endswith("!"):
+        if node["label"][-1] in "!~":
             return 0
         own = node["size"] if node["label"] == "#" and not _is_template(node) else 0
-        total = own + sum(size(x) for x in node["nodes"])
-        if node["label"].split(".")[0] in ("article", "main") and total:
-            article.append(node | {"total": total})
+        total = own + sum(size(x, (*way, [x["label"], x["words"]])) for x in node["nodes"])
+        if node["label"] in ("article", "main") and total:
+            article.append(node | {"total": total, "way": way})
         return total
 
     all_text = size(wrapper)
-    node = max(article, key=lambda x: (x["label"].startswith("article"), x["total"]), default=None)
-    if node is None:  # go down while one child holds nearly all of the text
+    node, way = max(article, key=lambda x: (x["label"] == "article", x["total"]), default=None), []
+    if node is not None:
+        way = list(node["way"])
+    else:  # go down while one child holds nearly all of the text
         node = wrapper
         while all_text and (inner := [x for x in node["nodes"] if x["label"] != "#" and not x.get("repeated") and size(x) >= 0.7 * all_text]):
             node = inner[0]
+            way.append([node["label"], node["words"]])
     fixed, fixed_size, slot_size = [], 0, 0
     todo = [node]
     while todo:
@@ -199,7 +231,7 @@ def main_element(wrapper: dict) -> tuple[str, list[str]]:
         elif x["label"] == "#":
             slot_size += x["size"]
     # where most of the text is the same, the pages are copies of one article, not a template around different ones
-    return node["label"], sorted(fixed) if fixed_size < slot_size else []
+    return json.dumps(way), sorted(fixed) if fixed_size < slot_size else []
 
 
 def _is_template(node: dict) -> bool:
@@ -209,32 +241,32 @@ def _is_template(node: dict) -> bool:
 def article_text(page: str, element: str, fixed: list[str]) -> str:
     """Blocks of the page's article, one per line."""
     tree = parse(page)
-    found: list[dict] = []
-
-    def find(node: dict) -> None:
-        if node["label"] == element:
-            found.append(node)
-        else:
-            for x in node["nodes"]:
-                find(x)
-
-    find(tree)
+    found = [tree]
+    for label, words in json.loads(element or "[]"):
+        found = [x for node in found for x in node["nodes"] if x["label"] == label and set(words) <= set(x["words"])]
+    if not found:  # the page is built unlike the others of its host
+        found = _named(tree, "article") or _named(tree, "main")
     blocks: list[str] = []
 
     def read(node: dict, inside: bool) -> None:
         if "text" in node:
             blocks.append(node["text"])
-        elif not node["label"].endswith("!") or inside and node["label"] == "header!":
+        elif not node["label"].endswith("!") and (inside or not node["label"].endswith("~")):
             for x in node["nodes"]:
                 read(x, inside)
 
     for node in found or [tree]:
         for x in node["nodes"]:
-            read(x, node["label"] != "page")
+            read(x, node["label"] not in ("page", "html", "body"))
     template = set(fixed)
     return "\n".join(b for b in blocks if b not in template)
 
 
+def _named(node: dict, label: str) -> list[dict]:
+    """The outermost elements of a label."""
+    return [node] if node["label"] == label else [found for x in node["nodes"] for found in _named(x, label)]
+
+
 def infer_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """Per ``host``: its ``wrapper`` as an expression, the article's ``element`` and the ``fixed`` texts in it.
 
