@@ -31,7 +31,7 @@ SIMILARITY = 0.8
 TABLES = 16
 PICKED = 2
 #: Members of a bucket that are compared with each other at a time.
-BLOCK = 200
+BLOCK = 500
 
 
 def near_duplicate_classes(
@@ -124,7 +124,7 @@ def _links_between_classes(entries: DataFrame, known: DataFrame, words: DataFram
     open_buckets = entries.groupBy("key").agg(F.count("*").alias("n"), F.min("class").alias("c0"), F.max("class").alias("c1")).where("c0 <> c1")
     blocks = F.ceil(F.col("n") / BLOCK)
     members = entries.join(open_buckets.select("key", blocks.alias("blocks")), "key").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
-    members = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).join(words, "id")
+    members = members.join(words, "id").withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     members = members.select("id", "class", "words", "key", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
     kind = entries.schema["id"].dataType.simpleString()
 
