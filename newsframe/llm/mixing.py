@@ -70,11 +70,11 @@ def mix_sources(
     cells = materialize(sized.groupBy("__s", "__l").agg(F.first("source").alias("source"), F.sum("size").alias("words")))
     sources = cells.groupBy("__s").agg(F.first("source").alias("source"), F.sum("words").alias("source_size"))
     targets = materialize(source_targets(sources, weights, most_copies).drop("source"))
-    rates = materialize(_balanced_rates(cells.drop("source"), targets))
+    rates = materialize(_balanced_rates(cells.drop("source"), targets).withColumnRenamed("rate", "__rate"))
 
     # copy k of a document joins the mix at the moment (k + chance) / rate; a source stops at its own moment
-    moments = F.array([_moment(F.lit(k) + F.col("chance"), F.col("rate")) for k in range(most_copies)])
-    joins = sized.where("size > 0").join(rates, ["__s", "__l"]).where("rate > 0").select("__s", "size", F.explode(moments).alias("moment"))
+    moments = F.array([_moment(F.lit(k) + F.col("chance"), F.col("__rate")) for k in range(most_copies)])
+    joins = sized.where("size > 0").join(rates, ["__s", "__l"]).where("__rate > 0").select("__s", "size", F.explode(moments).alias("moment"))
     coarse = _cumulated(joins.withColumn("bin", F.col("moment").bitwiseAND(F.lit(-LEVELS))), targets.withColumn("taken", F.lit(0)))
     coarse = materialize(coarse.groupBy("__s").agg(
         F.first("target").alias("target"),
@@ -85,21 +85,22 @@ def mix_sources(
     fine = _cumulated(inside.withColumn("bin", F.col("moment")), coarse.drop("bin"))
     none = coarse.select("__s", (F.col("bin") - 1).alias("bin"), F.abs(F.col("taken") - F.col("target")).alias("off"))
     stops = fine.select("__s", "bin", F.abs(F.col("sum") - F.col("target")).alias("off")).unionByName(none)
-    stops = stops.groupBy("__s").agg(F.min(F.struct("off", "bin"))["bin"].alias("stop"))
+    stops = stops.groupBy("__s").agg(F.min(F.struct("off", "bin"))["bin"].alias("__stop"))
     plan = materialize(rates.join(stops, "__s", "left"))
 
-    taken = sum((F.when(_moment(F.lit(k) + _chance(id_col), F.col("rate")) <= F.col("stop"), 1).otherwise(0) for k in range(most_copies)), F.lit(0))
+    taken = sum((F.when(_moment(F.lit(k) + _chance(id_col), F.col("__rate")) <= F.col("__stop"), 1).otherwise(0) for k in range(most_copies)), F.lit(0))
     return (
         docs.join(plan, ["__s", "__l"], "left")
-        .withColumns({"size": word_count(text_col), "copies": F.when(F.col("rate") > 0, taken).otherwise(0)})
-        .drop("__s", "__l", "rate", "stop")
+        .withColumns({"size": word_count(text_col), "copies": F.when(F.col("__rate") > 0, taken).otherwise(0)})
+        .drop("__s", "__l", "__rate", "__stop")
     )
 
 
-def take_copies(docs: DataFrame) -> DataFrame:
-    """The mixed corpus: every row of ``docs`` as often as the mix takes it, with its columns unchanged."""
-    mixed = mix_sources(docs).where("copies > 0").withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return mixed.select(docs.columns)
+def take_copies(docs: DataFrame, text_col: str = "text", source_col: str = "source", language_col: str = "lang", id_col: str = "doc_id") -> DataFrame:
+    """The mixed corpus: every row of ``docs`` as often as the mix takes it, with all its columns unchanged."""
+    rows = docs.select(text_col, source_col, language_col, id_col, F.struct("*").alias("__row"))
+    mixed = mix_sources(rows, text_col, source_col, language_col, id_col).where("copies > 0")
+    return mixed.select("__row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("__row.*")
 
 
 def _balanced_rates(cells: DataFrame, targets: DataFrame, most_steps: int = 12) -> DataFrame:

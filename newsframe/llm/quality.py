@@ -98,10 +98,10 @@ def judge_quality(docs: DataFrame, text_col: str = "text", group_cols: tuple[str
     few = sizes.count() <= BROADCAST_GROUPS
     stats = stats.join(_sent(sizes, few), "__own", "left").withColumn("__group", F.when(F.col("__size") >= LEAST_GROUP, F.col("__own")).otherwise(F.col("__wide")))
     estimates = minimum_determinant(stats.where("not base_failed").select("__group", *FEATURES))
-    judged = stats.join(_sent(estimates, few), "__group", "left").withColumn("distance", _distance() / F.col("scale"))
+    judged = stats.join(_sent(estimates, few), "__group", "left").withColumn("distance", _distance() / F.col("__scale"))
     return (
         judged.withColumn("kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= cutoff))
-        .drop("__own", "__wide", "__size", "__group", "scale", *_estimate_columns())
+        .drop("__own", "__wide", "__size", "__group", "__scale", *_estimate_columns())
     )
 
 
@@ -115,11 +115,11 @@ def keep_good(docs: DataFrame, text_col: str = "text", group_cols: tuple[str, ..
 def minimum_determinant(vectors: DataFrame, most_steps: int = 15) -> DataFrame:
     """Per ``__group``: mean, Cholesky factor of the covariance, and ``scale`` of the squared distances."""
     names = list(FEATURES)
-    middle = materialize(vectors.groupBy("__group").agg(*[F.percentile_approx(c, 0.5, 10_000).alias(f"mean{i}") for i, c in enumerate(names)]))
+    middle = materialize(vectors.groupBy("__group").agg(*[F.percentile_approx(c, 0.5, 10_000).alias(f"__mean{i}") for i, c in enumerate(names)]))
     few = middle.count() <= BROADCAST_GROUPS
     spread = vectors.join(_sent(middle, few), "__group").groupBy("__group").agg(
-        *[F.first(f"mean{i}").alias(f"mean{i}") for i in range(len(names))],
-        *[(1.4826 * F.percentile_approx(F.abs(F.col(c) - F.col(f"mean{i}")), 0.5, 10_000)).alias(f"mad{i}") for i, c in enumerate(names)],
+        *[F.first(f"__mean{i}").alias(f"__mean{i}") for i in range(len(names))],
+        *[(1.4826 * F.percentile_approx(F.abs(F.col(c) - F.col(f"__mean{i}")), 0.5, 10_000)).alias(f"mad{i}") for i, c in enumerate(names)],
     )
     start = {f"cov{i}{j}": F.col(f"mad{i}") ** 2 if i == j else F.lit(0.0) for i, j in PAIRS}
     estimate = materialize(_factor(spread.withColumns(start)))
@@ -129,17 +129,17 @@ def minimum_determinant(vectors: DataFrame, most_steps: int = 15) -> DataFrame:
         limits = materialize(near.groupBy("__group").agg(F.percentile_approx("__d", CORE_SHARE, 10_000).alias("__limit")))
         core = near.join(_sent(limits, few), "__group").where("__d <= __limit")
         moments = core.groupBy("__group").agg(
-            *[F.avg(c).alias(f"mean{i}") for i, c in enumerate(names)],
+            *[F.avg(c).alias(f"__mean{i}") for i, c in enumerate(names)],
             *[F.covar_pop(names[i], names[j]).alias(f"cov{i}{j}") for i, j in PAIRS],
         )
         estimate = materialize(_factor(moments))
-        now = estimate.agg(F.sum(sum(F.log(f"low{i}{i}") for i in range(len(names))))).first()[0]
+        now = estimate.agg(F.sum(sum(F.log(f"__low{i}{i}") for i in range(len(names))))).first()[0]
         if now is None or now > volume - 1e-3:
             break
         volume = now
     scale = vectors.join(_sent(estimate, few), "__group").withColumn("__d", _distance()).groupBy("__group").agg(
-        F.greatest(F.lit(1.0), F.percentile_approx("__d", 0.5, 10_000) / MEDIAN_DISTANCE).alias("scale"))
-    return materialize(estimate.join(scale, "__group").select("__group", "scale", *_estimate_columns()))
+        F.greatest(F.lit(1.0), F.percentile_approx("__d", 0.5, 10_000) / MEDIAN_DISTANCE).alias("__scale"))
+    return materialize(estimate.join(scale, "__group").select("__group", "__scale", *_estimate_columns()))
 
 
 def _sent(groups: DataFrame, few: bool) -> DataFrame:
@@ -148,15 +148,15 @@ def _sent(groups: DataFrame, few: bool) -> DataFrame:
 
 
 def _estimate_columns() -> list[str]:
-    return [f"mean{i}" for i in range(len(FEATURES))] + [f"low{j}{i}" for i, j in PAIRS]
+    return [f"__mean{i}" for i in range(len(FEATURES))] + [f"__low{j}{i}" for i, j in PAIRS]
 
 
 def _factor(moments: DataFrame) -> DataFrame:
     """Lower Cholesky factor of each covariance, with the least spreads added to its diagonal."""
     floors = list(FEATURES.values())
     for i, j in PAIRS:
-        rest = F.col(f"cov{i}{j}") - sum((F.col(f"low{i}{k}") * F.col(f"low{j}{k}") for k in range(i)), F.lit(0.0))
-        moments = moments.withColumn(f"low{j}{i}", F.sqrt(F.greatest(rest, F.lit(0.0)) + floors[i] ** 2) if i == j else rest / F.col(f"low{i}{i}"))
+        rest = F.col(f"cov{i}{j}") - sum((F.col(f"__low{i}{k}") * F.col(f"__low{j}{k}") for k in range(i)), F.lit(0.0))
+        moments = moments.withColumn(f"__low{j}{i}", F.sqrt(F.greatest(rest, F.lit(0.0)) + floors[i] ** 2) if i == j else rest / F.col(f"__low{i}{i}"))
     return moments.select("__group", *_estimate_columns())
 
 
@@ -164,6 +164,6 @@ def _distance() -> Column:
     """Squared Mahalanobis distance of a row's statistics from its group's estimate."""
     solved: list[Column] = []
     for i, name in enumerate(FEATURES):
-        rest = sum((z * F.col(f"low{i}{k}") for k, z in enumerate(solved)), F.lit(0.0))
-        solved.append((F.col(name) - F.col(f"mean{i}") - rest) / F.col(f"low{i}{i}"))
+        rest = sum((z * F.col(f"__low{i}{k}") for k, z in enumerate(solved)), F.lit(0.0))
+        solved.append((F.col(name) - F.col(f"__mean{i}") - rest) / F.col(f"__low{i}{i}"))
     return sum((z * z for z in solved), F.lit(0.0))

@@ -34,8 +34,8 @@ NAMES = ("password", "passwd", "secret", "token", "api")
 MOST_EXAMPLES = 20_000
 #: Merging ends prefix-tree states whose continuations differ with less than this chance of error.
 MERGE_ALPHA = 0.05
-#: Symbols of a credential after which its prefix tree stops branching.
-TREE_DEPTH = 24
+#: Longer strings are learned from in pieces of this many symbols, so that examples are of bounded size.
+PIECE = 64
 #: Mean natural-log advantage per character of the automaton over ordinary text that makes a secret.
 LEAST_ADVANTAGE = 0.7
 
@@ -69,23 +69,22 @@ ALPHABET = "0agAGx$"
 
 
 class Automaton:
-    """Probabilistic automaton over symbol classes, inferred from example strings.
+    """Probabilistic automaton over symbol classes, inferred from example strings and how often each occurs.
 
-    ``moves[state][symbol]`` is (count, next state); the symbol ``$`` ends a string.
+    ``moves[state][symbol]`` is (count, next state); the symbol ``$`` ends a
+    string. Examples without it are pieces of longer strings.
     """
 
-    def __init__(self, examples: Counter[str], alpha: float = MERGE_ALPHA, depth: int = TREE_DEPTH):
+    def __init__(self, examples: Counter[str], alpha: float = MERGE_ALPHA):
         tree: list[dict[str, list[int]]] = [{}]
         for text, times in sorted(examples.items()):
             state = 0
-            for i, symbol in enumerate(text + "$"):
+            for symbol in text:
                 if symbol != "$" and symbol not in tree[state]:
                     tree.append({})
                 move = tree[state].setdefault(symbol, [0, len(tree) - 1 if symbol != "$" else -1])
                 move[0] += times
-                state = min(move[1], len(tree) - 1)
-                if i >= depth:
-                    break
+                state = move[1]
         self.moves, self.alpha = tree, alpha
         red, blue = [0], self._next(0)
         while blue:
@@ -149,8 +148,10 @@ class Automaton:
 def fit_formats(docs: DataFrame, text_col: str = "text", most_examples: int = MOST_EXAMPLES) -> tuple[Automaton, Automaton]:
     """Automata of credential values and of ordinary tokens of the same length, from all documents.
 
-    Both are fitted on at most ``most_examples`` distinct strings, chosen by
-    hash, so that the driver's work is bounded whatever the size of the corpus.
+    Both are fitted on at most ``most_examples`` distinct shapes (strings of
+    symbol classes), chosen by hash, with the number of strings of each shape. The
+    shapes are counted on the cluster, so that the driver's work is bounded
+    whatever the size of the corpus and the length of its strings.
     """
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,16 +170,17 @@ def fit_formats(docs: DataFrame, text_col: str = "text", most_examples: int = MO
             yield pa.RecordBatch.from_arrays([pa.array([r[0][0] for r in rows], pa.bool_()), pa.array([r[0][1] for r in rows], pa.string()), pa.array([r[1] for r in rows], pa.int64())], ["secret", "value", "n"])
 
     seen = docs.select(text_col).mapInArrow(examples, "secret boolean, value string, n bigint")
-    seen = materialize(seen.groupBy("secret", "value").agg(F.sum("n").alias("n")))
-    chosen = [seen.where(c).orderBy(F.xxhash64("value"), "value").limit(most_examples) for c in ("secret", "not secret")]
-    rows = chosen[0].unionByName(chosen[1]).collect()
-    known, plain = Counter(), Counter()
-    for r in rows:
-        if r.secret:
-            known[symbol_class(r.value)] += 1
-        else:
-            plain[r.value] += r.n
-    return Automaton(known), Automaton(plain)
+    # a credential counts once however often it is repeated
+    seen = seen.groupBy("secret", "value").agg(F.sum("n").alias("n")).withColumn("n", F.when(F.col("secret"), 1).otherwise(F.col("n")))
+    visible = {chr(c): x for c, x in _CLASSES.items() if c > 32}
+    shape = F.concat(F.when(F.col("secret"), F.translate("value", "".join(visible), "".join(visible.values()))).otherwise(F.col("value")), F.lit("$"))
+    piece = F.explode(F.transform(F.sequence(F.lit(0), F.floor((F.length("shape") - 1) / PIECE).cast("int")), lambda i: F.substring("shape", i * PIECE + 1, F.lit(PIECE))))
+    shapes = seen.select("secret", shape.alias("shape"), "n").select("secret", piece.alias("shape"), "n")
+    shapes = materialize(shapes.groupBy("secret", "shape").agg(F.sum("n").alias("n")))
+    known, plain = (
+        Automaton(Counter({r.shape: r.n for r in shapes.where(c).orderBy(F.xxhash64("shape"), "shape").limit(most_examples).collect()}))
+        for c in ("secret", "not secret"))
+    return known, plain
 
 
 def is_mixed(token: str) -> bool:
@@ -214,6 +216,12 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return docs.mapInArrow(scan, schema)
 
 
+def redact_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """``docs`` with every secret in its texts replaced by its kind, and all other columns unchanged."""
+    rows = docs.select(text_col, F.struct("*").alias("__row"))
+    return scan_secrets(rows, text_col=text_col, redact=True).select(*[F.col(text_col) if c == text_col else F.col("__row")[c].alias(c) for c in docs.columns])
+
+
 SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
 

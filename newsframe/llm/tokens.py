@@ -15,29 +15,33 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: Spaces next to other white space, where a text can't be cut without changing its ids.
 UNCUTTABLE = r"[\s\x0b\x{85}\x1c-\x1f\p{Z}] (?:[\s\x0b\x{85}\x1c-\x1f\p{Z}]|$)"
 CACHED_CHUNKS = 400_000
+#: Strings that the vocabulary turns into one id wherever they stand in a text.
+SPECIAL = {"<|endoftext|>": 50256}
 
 
 class TokenIds:
     """Encodes texts; remembers the ids of space-separated chunks, most of which repeat.
 
     ``ranks_path`` names a rank file (base64 token, space, id on each line).
-    Strings of special tokens in a text are ordinary text.
+    A special token's string inside a text gives that token's id.
     """
 
     def __init__(self, ranks_path: str):
         with open(ranks_path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL)
         self.known: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         """Ids of one text as little-endian unsigned 32-bit numbers."""
-        return array("I", self.encoding.encode_ordinary(text)).tobytes()
+        return array("I", self.encoding.encode(text, allowed_special="all")).tobytes()
 
     def encode_all(self, texts: pa.Array) -> list[bytes]:
         """``encode`` of every text; NULL counts as empty."""
         texts = pc.fill_null(texts, "").cast(pa.large_string())
-        whole = pc.match_substring_regex(texts, UNCUTTABLE).to_pylist()
+        whole = pc.match_substring_regex(texts, UNCUTTABLE)
+        for token in SPECIAL:
+            whole = pc.or_(whole, pc.match_substring(texts, token))
         lists = pc.split_pattern(texts, " ")
         chunks, ends = lists.flatten(), lists.offsets.to_numpy() - lists.offsets[0].as_py()
         coded = chunks.dictionary_encode()
@@ -53,7 +57,7 @@ class TokenIds:
         at = np.frombuffer(joined.buffers()[1], np.int64)[joined.offset : joined.offset + len(joined) + 1]
         data = memoryview(joined.buffers()[2] or b"")
         out = []
-        for i, one in enumerate(whole):
+        for i, one in enumerate(whole.to_pylist()):
             first = ends[i]
             if one:
                 out.append(self.encode(texts[i].as_py()))

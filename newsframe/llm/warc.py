@@ -88,10 +88,14 @@ def read_archives(spark: SparkSession, paths: DataFrame, with_payload: bool = Tr
     """Every record of the archives named in ``paths.path``.
 
     Returns ``record_id``, ``url``, ``record_type``, ``refers_to``,
-    ``payload_digest`` (hex SHA-1), ``payload_bytes`` (of the full payload, also
-    for revisits) and ``html`` (NULL for revisits, or unless ``with_payload``).
+    ``payload_digest`` (hex SHA-1), ``payload_bytes`` (of the full payload) and
+    ``html`` (NULL for revisits, or unless ``with_payload``; bytes that aren't
+    UTF-8 are replaced). Archives of other writers work too, if each record is a
+    gzip member of its own: their record ids are returned without brackets, and
+    records of other types (``warcinfo``, ``request``, ...) have their content as
+    payload. Digest and length of a revisit are NULL if its headers lack them.
     An archive is read once from start to end, whatever its size. A record of the
-    wrong length or digest fails the job.
+    wrong length or digest fails the job; digests of unknown kinds aren't checked.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,31 +132,64 @@ def records(stream) -> Iterator[tuple[dict[str, str], bytes]]:
             data = member.unused_data if member.eof else stream.read(CHUNK)
         data = data or stream.read(CHUNK)
         head, found, rest = bytes(text).partition(b"\r\n\r\n")
-        lines = head.decode().split("\r\n")
+        lines = head.decode(errors="replace").split("\r\n")
         fields = {k.lower(): v.strip() for k, _, v in (line.partition(":") for line in lines[1:])}
         size = int(fields.get("content-length", -1))
         if not found or not lines[0].startswith("WARC/") or rest[size:] != b"\r\n\r\n" or size < 0:
             raise DamagedArchive(f"wrong framing after {fields.get('warc-record-id')}")
         block = rest[:size]
         if "warc-block-digest" in fields:
-            _verify(fields["warc-block-digest"], block, fields)
+            _verify(fields["warc-block-digest"], fields, block)
         yield fields, block
 
 
-def _verify(digest: str, data: bytes, fields: dict[str, str]) -> None:
-    if digest != "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode():
-        raise DamagedArchive(f"wrong digest in {fields.get('warc-record-id')}")
+def _verify(digest: str, fields: dict[str, str], *versions: bytes) -> None:
+    """Compare a stated digest, in base 32 or hexadecimal, with that of ``versions``, one of which must agree."""
+    kind, _, value = digest.partition(":")
+    kind = kind.lower().replace("-", "")
+    if kind in ("md5", "sha1", "sha256", "sha512"):
+        found = [hashlib.new(kind, data).digest() for data in versions]
+        if value.rstrip("=").lower() not in {x for d in found for x in (d.hex(), base64.b32encode(d).decode().rstrip("=").lower())}:
+            raise DamagedArchive(f"wrong digest in {fields.get('warc-record-id')}")
 
 
 def _row(fields: dict[str, str], block: bytes, with_payload: bool) -> dict:
-    http, _, payload = block.partition(b"\r\n\r\n")
-    revisit = fields["warc-type"] == "revisit"
-    if not revisit:
-        _verify(fields["warc-payload-digest"], payload, fields)
-    name = lambda field: (re.fullmatch(r"<urn:page:(.*)>", fields.get(field, "")) or [None, None])[1] or None
+    kind, digest = fields.get("warc-type", ""), fields.get("warc-payload-digest", "")
+    http, payload = b"", block
+    if kind == "revisit" or fields.get("content-type", "").lower().startswith("application/http"):
+        http, _, payload = block.partition(b"\r\n\r\n")
+    if kind == "revisit":
+        length = re.search(rb"(?im)^content-length: *(\d+)", http)
+        size, digest = int(length[1]) if length else None, _hexadecimal(digest)
+    else:
+        sent = payload
+        if re.search(rb"(?im)^transfer-encoding: *chunked", http):
+            payload = _joined_chunks(sent)
+        # some writers state the digest of the chunks as they were sent
+        _verify(digest, fields, payload, *([sent] if sent is not payload else []))
+        size, digest = len(payload), hashlib.sha1(payload).hexdigest()
+    name = lambda field: fields.get(field, "").strip("<>").removeprefix("urn:page:") or None
     return {
-        "record_id": name("warc-record-id"), "url": fields.get("warc-target-uri"), "record_type": fields["warc-type"], "refers_to": name("warc-refers-to"),
-        "payload_digest": base64.b32decode(fields["warc-payload-digest"].removeprefix("sha1:")).hex(),
-        "payload_bytes": int(re.search(rb"(?i)content-length: *(\d+)", http)[1]),
-        "html": payload.decode() if with_payload and not revisit else None,
+        "record_id": name("warc-record-id"), "url": fields.get("warc-target-uri"), "record_type": kind, "refers_to": name("warc-refers-to"),
+        "payload_digest": digest, "payload_bytes": size, "html": payload.decode(errors="replace") if with_payload and kind != "revisit" else None,
     }
+
+
+def _hexadecimal(digest: str) -> str | None:
+    """A stated SHA-1 digest in hexadecimal."""
+    kind, _, value = digest.partition(":")
+    if kind.lower().replace("-", "") != "sha1":
+        return None
+    return value.lower() if len(value) == 40 else base64.b32decode(value.upper()).hex()
+
+
+def _joined_chunks(sent: bytes) -> bytes:
+    """The content of a chunked HTTP body; a body that isn't framed in chunks is returned as it is."""
+    parts, at = [], 0
+    while size := re.compile(rb"([0-9A-Fa-f]+)[^\r\n]*\r\n").match(sent, at):
+        length = int(size[1], 16)
+        if not length:
+            return b"".join(parts)
+        parts.append(sent[size.end() : size.end() + length])
+        at = size.end() + length + 2
+    return sent
