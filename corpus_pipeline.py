@@ -13,7 +13,7 @@ from newsframe.llm.near_duplicates import drop_near_duplicates
 from newsframe.llm.packing import pack_documents
 from newsframe.llm.quality import keep_good
 from newsframe.llm.queries import ranks_path, table
-from newsframe.llm.secrets import scan_secrets
+from newsframe.llm.secrets import redact_secrets
 from newsframe.session import materialize
 
 
@@ -29,7 +29,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 def secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace secrets in the texts by their kind."""
-    return scan_secrets(docs, redact=True).select(docs.columns)
+    return redact_secrets(docs)
 
 
 def mixing(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
