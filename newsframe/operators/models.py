@@ -1,17 +1,21 @@
-"""Models over headline features with Spark ML: topic clusters, latent topics, category prediction.
+"""Models over headline features: topic clusters, latent topics, category prediction.
 
 Features are the hashed headline vectors of :mod:`newsframe.operators.tfidf`
 (width 2000), so no vocabulary is collected to the driver. Every estimator
-here is distributed: k-means and LDA iterate over the partitions,
+here is distributed: k-means and topics iterate over the partitions,
 naive Bayes is one aggregation pass.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.clustering import KMeans, LDA
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IndexToString, StringIndexer
-from pyspark.ml.functions import vector_to_array
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +23,8 @@ from pyspark.sql import functions as F
 from newsframe.operators import tfidf as TF
 
 SEED = 42
+#: Occurrences that every topic has of every term beforehand.
+TERM_PRIOR = 0.1
 
 
 def with_feature_vectors(tokens: DataFrame, kind: str = "tfidf", num_features: int = TF.NUM_FEATURES,
@@ -56,19 +62,62 @@ def topic_clusters(features: DataFrame, k: int = 12, max_iter: int = 20, seed: i
     return assigned.unionByName(empty)
 
 
-def headline_topics(counts: DataFrame, k: int = 8, max_iter: int = 10, seed: int = SEED) -> DataFrame:
+def headline_topics(counts: DataFrame, k: int = 8, max_iter: int = 10, seed: int = SEED, num_features: int = TF.NUM_FEATURES) -> DataFrame:
     """LDA over hashed term counts: each article's topic mixture and its main topic.
 
-    Expectation maximization, which uses every article in every iteration.
+    Expectation maximization, which uses every article in every iteration. Only
+    the topics' term counts are exchanged. An article's own topic counts follow
+    from the topics of all earlier iterations, so they are computed again and not stored.
     """
-    train = counts.persist(StorageLevel.MEMORY_AND_DISK)  # read once per iteration
-    model = LDA(k=k, maxIter=max_iter, seed=seed, optimizer="em", featuresCol="features").fit(train)
-    train.unpersist()
-    mixed = model.transform(counts).select("line_id", vector_to_array("topicDistribution").alias("topic_weights"))
+    topics = [np.random.default_rng(seed).random((num_features, k))]
+    names = [f"topic_{i}" for i in range(k)]
+
+    def term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((num_features, k))
+        for batch in batches:
+            _, terms, shares = _article_topics(batch.column("features"), shared.value)
+            for i in range(k):
+                total[:, i] += np.bincount(terms, shares[:, i], num_features)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(num_features)), *map(pa.array, total.T.copy())], ["term", *names])
+
+    def mixtures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held, terms, _ = _article_topics(batch.column("features"), shared.value)
+            filled = held.sum(axis=1, keepdims=True) > 0
+            weights = np.where(filled, held + 50 / k, 0.0)
+            weights /= np.where(filled, weights.sum(axis=1, keepdims=True), 1.0)
+            lists = pa.ListArray.from_arrays(pa.array(np.arange(0, weights.size + 1, k, dtype=np.int32)), pa.array(weights.ravel()))
+            yield pa.RecordBatch.from_arrays([batch.column("line_id"), lists], ["line_id", "topic_weights"])
+
+    rows = counts.select("line_id", "features")
+    for _ in range(max_iter):
+        shared = counts.sparkSession.sparkContext.broadcast(topics)
+        parts = rows.mapInArrow(term_counts, ", ".join(["term bigint", *(f"{n} double" for n in names)]))
+        table = parts.groupBy("term").agg(*(F.sum(n).alias(n) for n in names)).toPandas().set_index("term")
+        smooth = table.reindex(range(num_features), fill_value=0.0).to_numpy() + TERM_PRIOR
+        topics = [*topics, smooth / smooth.sum(axis=0)]
+    shared = counts.sparkSession.sparkContext.broadcast(topics)
+    mixed = rows.mapInArrow(mixtures, "line_id bigint, topic_weights array<double>")
     top = F.array_position(mixed["topic_weights"], F.array_max("topic_weights")) - 1
     return mixed.select("line_id", top.cast("int").alias("topic"), "topic_weights")
 
 
+def _article_topics(features: pa.StructArray, topics: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Topic counts of each article after one step per table of ``topics``, its terms, and their counts by topic."""
+    lists = features.field("indices")
+    row, terms = pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()
+    n = features.field("values").flatten().to_numpy()
+    k = topics[0].shape[1]
+    held = np.repeat(np.bincount(row, n, len(features))[:, None] / k, k, axis=1)
+    filled, starts = np.unique(row, return_index=True)
+    for table in topics:
+        shares = table[terms] * (held + 50 / k)[row]
+        shares *= (n / shares.sum(axis=1))[:, None]
+        if len(starts):
+            held[filled] = np.add.reduceat(shares, starts)
+    return held, terms, shares
+
+
 def train_category_classifier(train: DataFrame, smoothing: float = 0.1):
     """Multinomial naive Bayes from hashed headline term counts to the exact category text."""
     indexer = StringIndexer(inputCol="category", outputCol="label", handleInvalid="error").fit(train)
